@@ -17,8 +17,16 @@ from folioweek.functions import dividend_yield_pct
 from folioweek.operators.bars import listed_only
 
 K = ("portfolio_id", "week_start")
-ORDER = (F.col("return_pct").desc(), F.col("ticker").asc(), F.col("asset_type").asc())
-REVERSE = (F.col("return_pct").asc(), F.col("ticker").desc(), F.col("asset_type").desc())
+
+
+def holding_order() -> tuple:
+    """Return descending, then ticker, then asset type ascending."""
+    return (F.col("return_pct").desc(), F.col("ticker").asc(), F.col("asset_type").asc())
+
+
+def reverse_holding_order() -> tuple:
+    """The exact reverse of ``holding_order``."""
+    return (F.col("return_pct").asc(), F.col("ticker").desc(), F.col("asset_type").desc())
 
 
 def _collapse(df: DataFrame, values, by: str) -> DataFrame:
@@ -41,7 +49,7 @@ def dividend_report(holdings: DataFrame) -> DataFrame:
         .select(*K, "ticker", "asset_type", "dividend", "close", "return_pct")
         .distinct()
     )
-    return _ranked(rows, ORDER).select(
+    return _ranked(rows, holding_order()).select(
         *K, "rank", "ticker", "asset_type", "dividend", dividend_yield_pct().alias("dividend_yield_pct")
     )
 
@@ -54,15 +62,15 @@ def movers_report(holdings: DataFrame, n: int = 3, by: str = "ticker") -> DataFr
     """
     rows = _collapse(holdings, ["asset_type", "return_pct"], by)
     cols = [*K, "side", "rank", "ticker", "asset_type", "return_pct"]
-    top = _ranked(rows, ORDER).where(F.col("rank") <= n).withColumn("side", F.lit("top"))
-    bottom = _ranked(rows, REVERSE).where(F.col("rank") <= n).withColumn("side", F.lit("bottom"))
+    top = _ranked(rows, holding_order()).where(F.col("rank") <= n).withColumn("side", F.lit("top"))
+    bottom = _ranked(rows, reverse_holding_order()).where(F.col("rank") <= n).withColumn("side", F.lit("bottom"))
     return top.select(*cols).unionByName(bottom.select(*cols))
 
 
 def holdings_report(holdings: DataFrame, by: str = "ticker") -> DataFrame:
     """Every distinct holding of a portfolio-week with its adjusted close, in return order."""
     rows = _collapse(holdings, ["asset_type", "close", "return_pct"], by)
-    return _ranked(rows, ORDER).select(*K, "rank", "ticker", "asset_type", "close", "return_pct")
+    return _ranked(rows, holding_order()).select(*K, "rank", "ticker", "asset_type", "close", "return_pct")
 
 
 def benchmark_report(

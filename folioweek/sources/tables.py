@@ -63,7 +63,7 @@ def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
         .option("pathGlobFilter", "*.xlsx")
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .select("path", "modification_time", "length", "content")
+        .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
     )
 
 
