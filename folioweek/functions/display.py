@@ -36,8 +36,9 @@ def format_decimal(x, digits: int) -> Column:
     many decimals, then trailing zeros are dropped down to one: ``2.5``,
     ``10.0``, ``-0.0``, ``0.38``. There is never an exponent. NULL stays NULL.
     """
-    printed = F.format_string(f"%.{digits}f", round_half_even(x, digits))
-    return F.regexp_replace(printed, r"(\.[0-9]*?[0-9])0+$", "$1")
+    c = _col(x)
+    printed = F.format_string(f"%.{digits}f", round_half_even(c, digits))
+    return F.when(c.isNotNull(), F.regexp_replace(printed, r"(\.[0-9]*?[0-9])0+$", "$1"))
 
 
 def format_pct(x) -> Column:
