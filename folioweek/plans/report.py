@@ -48,9 +48,9 @@ class WeeklyReport:
     def bars(self) -> DataFrame:
         q = self.quotes
         if self.restrict_to_held:
-            wanted = held_symbols(self.positions).unionByName(
-                self.positions.sparkSession.createDataFrame([(s,) for s in self.benchmarks], "symbol string")
-            )
+            spark = self.positions.sparkSession
+            indices = spark.range(1).select(F.explode(F.array(*[F.lit(s) for s in self.benchmarks])).alias("symbol"))
+            wanted = held_symbols(self.positions).unionByName(indices)
             q = q.join(wanted, "symbol", "left_semi")
         return B.weekly_bars(q, self.start, self.end, deduplicated=self.deduplicated)
 
@@ -128,14 +128,3 @@ class WeeklyReport:
     def body(self, style: str = "") -> DataFrame:
         return R.weekly_report_body(self.rows, self.keys, self.start, self.end, style)
 
-
-def bars_for(quotes: DataFrame, start, end) -> DataFrame:
-    """Weekly bars of every quoted symbol."""
-    return B.weekly_bars(quotes, start, end)
-
-
-def not_null(df: DataFrame, *cols) -> DataFrame:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
