@@ -71,3 +71,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write below the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd")
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    Cuts the lineage of an intermediate that several outputs read, in one
+    job (a reliable RDD checkpoint computes its input twice), and survives
+    the loss of the executors that computed it.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -36,21 +36,37 @@ def weekly_bars(quotes: DataFrame, start, end, deduplicated: bool = False) -> Da
     open is that of the earliest quote by (ts, seq), even when NULL; close and
     adj_close those of the latest; high and low the extremes of non-NULL
     values; volume and dividend sums of non-NULL values. Repeated quotes count
-    once and NaN counts as NULL. Pass ``deduplicated=True`` for quotes already
-    cleaned (one row per key, NaN already NULL) to skip the key shuffle.
+    once and NaN counts as NULL.
+
+    Plan: the quotes are hash-partitioned once by (symbol, ts), a key with a
+    handful of rows each, so a hot symbol spreads over all tasks. Within that
+    partitioning, copies collapse per (symbol, ts, seq) and corrections at one
+    trade time resolve by seq, with no further shuffle; the per-week rollup
+    is then partially aggregated before its small shuffle. Every step is a
+    hash aggregate. ``deduplicated=True`` skips the copy collapse for quotes
+    already cleaned to one row per key.
     """
     q = weekday_quotes(quotes, start, end).select(
         "symbol", "ts", "seq", "week_start", *[nan_to_null(c).alias(c) for c in QUOTE_VALUES]
     )
+    q = q.repartition("symbol", "ts")
     if not deduplicated:
         q = q.groupBy(*QUOTE_KEY, "week_start").agg(*[F.max(c).alias(c) for c in QUOTE_VALUES])
-    order = F.struct("ts", "seq")
-    return q.groupBy("symbol", "week_start").agg(
-        F.min_by("open", order).alias("open"),
+    per_ts = q.groupBy("symbol", "ts", "week_start").agg(
+        F.min_by("open", "seq").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", order).alias("close"),
-        F.max_by("adj_close", order).alias("adj_close"),
+        F.max_by("close", "seq").alias("close"),
+        F.max_by("adj_close", "seq").alias("adj_close"),
+        F.sum("volume").alias("volume"),
+        F.sum("dividend").alias("dividend"),
+    )
+    return per_ts.groupBy("symbol", "week_start").agg(
+        F.min_by("open", "ts").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "ts").alias("close"),
+        F.max_by("adj_close", "ts").alias("adj_close"),
         F.sum("volume").alias("volume"),
         F.sum("dividend").alias("dividend"),
     )

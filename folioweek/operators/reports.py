@@ -29,26 +29,50 @@ def reverse_holding_order() -> tuple:
     return (F.col("return_pct").asc(), F.col("ticker").desc(), F.col("asset_type").desc())
 
 
+def holding_groups(holdings: DataFrame) -> DataFrame:
+    """Holdings collapsed to one row per portfolio-week and (ticker, asset type).
+
+    Within a week a ticker has one bar, so close, return and dividend are the
+    same on all its lots; the group carries the summed closing value and
+    value times return of its lots. Every report section and the portfolio
+    return derive from this one aggregate: its grouping keys cannot be pruned,
+    so all branches share one plan and Spark computes (and shuffles) it once.
+    Repeated lots are combined map-side before the shuffle.
+    """
+    v = F.col("quantity") * F.col("close")
+    return holdings.groupBy(*K, "ticker", "asset_type", "close", "return_pct", "dividend").agg(
+        F.sum(v).alias("value"), F.sum(v * F.col("return_pct")).alias("value_return")
+    )
+
+
+def group_return(groups: DataFrame) -> DataFrame:
+    """Value-weighted return per portfolio-week from ``holding_groups``."""
+    return groups.groupBy(*K).agg(
+        F.try_divide(F.sum("value_return"), F.sum("value")).alias("return_pct")
+    )
+
+
 def _collapse(df: DataFrame, values, by: str) -> DataFrame:
     """Distinct holdings; ``by='values'`` collapses equal values to the smallest ticker."""
+    if by == "grouped":
+        return df.select(*K, "ticker", *values)
     if by == "ticker":
         return df.select(*K, "ticker", *values).distinct()
     if by == "values":
         return df.groupBy(*K, *values).agg(F.min("ticker").alias("ticker"))
-    raise ValueError(f"by must be 'ticker' or 'values', not {by!r}")
+    raise ValueError(f"by must be 'ticker', 'values' or 'grouped', not {by!r}")
 
 
 def _ranked(df: DataFrame, order, keys=K) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
 
 
-def dividend_report(holdings: DataFrame) -> DataFrame:
-    """Held symbols that went ex-dividend, with the week's yield, in return order."""
-    rows = (
-        holdings.where(F.col("dividend") > 0)
-        .select(*K, "ticker", "asset_type", "dividend", "close", "return_pct")
-        .distinct()
-    )
+def dividend_report(holdings: DataFrame, by: str = "ticker") -> DataFrame:
+    """Held symbols that went ex-dividend, with the week's yield, in return order.
+
+    ``by='grouped'`` takes rows of ``holding_groups``, already distinct.
+    """
+    rows = _collapse(holdings.where(F.col("dividend") > 0), ["asset_type", "dividend", "close", "return_pct"], by)
     return _ranked(rows, holding_order()).select(
         *K, "rank", "ticker", "asset_type", "dividend", dividend_yield_pct().alias("dividend_yield_pct")
     )

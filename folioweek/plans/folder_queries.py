@@ -232,15 +232,15 @@ def holdings_report_by_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rendered_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder).cells()
+    return _report(spark, folder).materialized().cells()
 
 
 def report_sections_html(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder).sections_html()
+    return _report(spark, folder).materialized().sections_html()
 
 
 def weekly_report_body(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder).body()
+    return _report(spark, folder).materialized().body()
 
 
 # Delivery ----------------------------------------------------------------------
@@ -255,7 +255,7 @@ def undeliverable_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_outbox(spark: SparkSession, folder: str) -> DataFrame:
-    return _build_outbox(_report(spark, folder).body(), _recipients(spark, folder), DEFAULT_SENDER)
+    return _build_outbox(_report(spark, folder).materialized().body(), _recipients(spark, folder), DEFAULT_SENDER)
 
 
 # Workbooks ---------------------------------------------------------------------

@@ -2,9 +2,9 @@
 
 Jobs take their input and output paths as arguments. Before writing they
 read inputs with fixed schemas and check them. Intermediate results that
-several outputs share are cut from their lineage with a reliable
-``checkpoint`` in the shared ``spark.checkpoint.dir``, so a lost executor
-costs a recomputation of its own tasks only and no step runs twice.
+several outputs share are written once as Parquet tables below the shared
+``spark.checkpoint.dir`` and read back, which cuts their lineage: a lost
+executor costs a recomputation of its own tasks only and no step runs twice.
 Tables are partitioned by ``week_start`` (or trade date), and a run
 replaces only the partitions it computes.
 """
@@ -22,7 +22,7 @@ from folioweek.config import (
     DEFAULT_SENDER,
     as_date,
     as_datetime,
-    ensure_checkpoint_dir,
+    materialize,
     week_monday,
 )
 from folioweek.functions import report_window, week_start_of
@@ -62,13 +62,12 @@ def write_report(
 ) -> list:
     """Render ``report`` and replace the outbox partitions of ``weeks``; return ``weeks``.
 
-    ``holdings`` feeds all five sections and the message keys, so it is
-    checkpointed once; the weeks that end up with messages are read from it
-    (one small row per week) to know which partitions must be emptied.
+    The report's shared inputs are written once (see
+    ``WeeklyReport.materialized``); the weeks that end up with messages are
+    read from them (one small row per week) to know which partitions must be
+    emptied.
     """
-    ensure_checkpoint_dir(spark)
-    holdings = report.holdings.checkpoint()
-    r = report.with_holdings(holdings)
+    r = report.materialized()
     addresses = recipient_addresses(recipients).select("portfolio_id").distinct()
     with_rows = [
         row[0]
@@ -203,8 +202,7 @@ def build_weekly_bars(spark: SparkSession, quotes: DataFrame, bars_path: str, st
     """Compute the bars of ``[start, end]`` and replace those weeks in the bars table."""
     bars = B.weekly_bars(quotes, start, end)
     weeks = mondays(start, end)
-    ensure_checkpoint_dir(spark)
-    bars = bars.checkpoint()
+    bars = materialize(bars, "bars")
     present = [r[0] for r in bars.select("week_start").distinct().collect()]
     write_weeks(spark, bars, bars_path, weeks, present)
     return weeks
@@ -223,8 +221,7 @@ def merge_quotes_into_bars(
     keys = (
         B.weekday_quotes(new_quotes, start, end).select("symbol", "week_start").distinct()
     )
-    ensure_checkpoint_dir(spark)
-    keys = keys.checkpoint()
+    keys = materialize(keys, "bar-keys")
     weeks = [r[0] for r in keys.select("week_start").distinct().collect()]
     if not weeks:
         return []
@@ -238,7 +235,7 @@ def merge_quotes_into_bars(
     if existing is not None:
         kept = existing.where(F.col("week_start").isin(weeks)).join(keys, ["symbol", "week_start"], "left_anti")
         merged = kept.select(*cols).unionByName(merged)
-    merged = merged.checkpoint()
+    merged = materialize(merged, "bars-merged")
     write_weeks(spark, merged, bars_path, weeks, weeks)
     return weeks
 
@@ -285,11 +282,10 @@ def ingest_quotes(spark: SparkSession, quotes_path: str, clean_path: str, quaran
 def ingest_workbooks(spark: SparkSession, listing: DataFrame, positions_path: str, quarantine_path: str) -> None:
     """Decode all workbooks of a binary-file listing into a positions table.
 
-    Each file is decoded once: the decoded table is checkpointed, then the
+    Each file is decoded once: the decoded table is written once, then the
     lots and the unreadable files are written from it. A rerun replaces both.
     """
-    ensure_checkpoint_dir(spark)
-    decoded = W.decode_workbooks(listing).checkpoint()
+    decoded = materialize(W.decode_workbooks(listing), "decoded-workbooks")
     W.workbook_quarantine(decoded).write.mode("overwrite").parquet(quarantine_path)
     W.workbook_positions(decoded).write.mode("overwrite").parquet(positions_path)
 
@@ -300,15 +296,14 @@ def merge_workbook_positions(
     """Replace all lots of each portfolio with a readable new statement; keep the others.
 
     ``out_path`` may be the positions table itself: the merged rows are
-    checkpointed before the table is replaced.
+    written to a staging table before the table is replaced.
     """
-    ensure_checkpoint_dir(spark)
-    decoded = W.decode_workbooks(listing).checkpoint()
+    decoded = materialize(W.decode_workbooks(listing), "decoded-workbooks")
     W.workbook_quarantine(decoded).write.mode("overwrite").parquet(quarantine_path)
     lots = W.workbook_positions(decoded).select("portfolio_id", "asset_type", "ticker", "quantity")
     cols = ["portfolio_id", "asset_type", "ticker", "quantity"]
     kept = positions.select(*cols).join(lots.select("portfolio_id").distinct(), "portfolio_id", "left_anti")
-    merged = kept.select(*cols).unionByName(lots).checkpoint()
+    merged = materialize(kept.select(*cols).unionByName(lots), "merged-positions")
     merged.write.mode("overwrite").parquet(out_path)
 
 
@@ -330,8 +325,7 @@ def workbook_report_run(
     quotes = T.read_quotes(spark, quotes_path)
     recipients = T.read_recipients(spark, recipients_path)
     check_inputs(recipients=recipients, quotes=quotes.where(Q.in_date_range(start, end)))
-    ensure_checkpoint_dir(spark)
-    decoded = W.decode_workbooks(listing).checkpoint()
+    decoded = materialize(W.decode_workbooks(listing), "decoded-workbooks")
     W.workbook_quarantine(decoded).write.mode("overwrite").parquet(quarantine_path)
     lots = W.workbook_positions(decoded)
     report = WeeklyReport(lots, quotes, start, end)

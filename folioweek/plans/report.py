@@ -76,28 +76,47 @@ class WeeklyReport:
             return H.all_or_nothing(self.symbol_holdings, self.complete_weeks)
         return self.symbol_holdings
 
-    def with_holdings(self, holdings: DataFrame) -> "WeeklyReport":
-        """The same report over an already materialised holdings table."""
+    def materialized(self) -> "WeeklyReport":
+        """The same report with its shared inputs written once to the shared checkpoint folder.
+
+        All five sections, the message keys and the portfolio's own return
+        read the per-holding groups; the summary also reads the index
+        returns. Writing both once as tables below ``spark.checkpoint.dir``
+        computes the quote aggregation and the positions join once for every
+        branch, and cuts their lineage so a lost executor does not recompute
+        them.
+        """
+        from folioweek.config import materialize
+
         other = WeeklyReport(
             self.positions, self.quotes, self.start, self.end, self.benchmarks, self.complete,
             self.restrict_to_held, self.deduplicated,
         )
-        other.__dict__["holdings"] = holdings
-        other.__dict__["index_returns"] = self.index_returns
+        other.__dict__["groups"] = materialize(self.groups, "report-groups")
+        other.__dict__["index_returns"] = materialize(self.index_returns, "index-returns")
         return other
 
+    @cached_property
+    def groups(self) -> DataFrame:
+        return RP.holding_groups(self.holdings)
+
     @cached_property
     def keys(self) -> DataFrame:
-        return self.holdings.select("portfolio_id", "week_start").distinct()
+        return self.groups.select("portfolio_id", "week_start").distinct()
 
     @cached_property
     def portfolio_returns(self) -> DataFrame:
         return P.portfolio_return(self.holdings)
 
+    @cached_property
+    def report_returns(self) -> DataFrame:
+        """Portfolio returns as the report shows them, from the shared groups."""
+        return RP.group_return(self.groups)
+
     @cached_property
     def summary(self) -> DataFrame:
         return RP.benchmark_report(
-            self.portfolio_returns,
+            self.report_returns,
             self.index_returns,
             self.benchmarks,
             require_all_benchmarks=self.complete == "portfolio",
@@ -105,15 +124,15 @@ class WeeklyReport:
 
     @cached_property
     def dividends(self) -> DataFrame:
-        return RP.dividend_report(self.holdings)
+        return RP.dividend_report(self.groups, by="grouped")
 
     @cached_property
     def movers(self) -> DataFrame:
-        return RP.movers_report(self.holdings)
+        return RP.movers_report(self.groups, by="grouped")
 
     @cached_property
     def holdings_table(self) -> DataFrame:
-        return RP.holdings_report(self.holdings)
+        return RP.holdings_report(self.groups, by="grouped")
 
     @cached_property
     def rows(self) -> DataFrame:

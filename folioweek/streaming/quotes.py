@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioweek import schemas
-from folioweek.config import DEFAULT_END, DEFAULT_START
+from folioweek.config import DEFAULT_END, DEFAULT_START, materialize
 from folioweek.operators import bars as B
 from folioweek.operators import holdings as H
 from folioweek.operators import portfolio as P
@@ -134,7 +134,7 @@ class QuoteStreamMaintainer:
                     .join(keys, ["symbol", "week_start"], "left_anti")
                 )
                 merged = kept.select(*cols).unionByName(merged)
-            merged = merged.checkpoint()
+            merged = materialize(merged, "stream-bars")
             write_weeks(spark, merged, self.t.bars, weeks, weeks)
             return weeks
         finally:
@@ -143,7 +143,7 @@ class QuoteStreamMaintainer:
     def _refresh_returns(self, spark: SparkSession, weeks: list) -> None:
         bars = spark.read.schema(schemas.WEEKLY_BARS).parquet(self.t.bars).where(F.col("week_start").isin(weeks))
         holdings = H.holding_returns(self.positions, B.priced_bars(bars))
-        returns = P.portfolio_return(holdings).checkpoint()
+        returns = materialize(P.portfolio_return(holdings), "stream-returns")
         present = [r[0] for r in returns.select("week_start").distinct().collect()]
         write_weeks(spark, returns, self.t.returns, weeks, present)
 
@@ -156,9 +156,6 @@ def start_quote_stream(
     query_name: str | None = None,
 ):
     """Start the maintenance query; returns the ``StreamingQuery``."""
-    from folioweek.config import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(stream.sparkSession)
     writer = stream.writeStream.foreachBatch(QuoteStreamMaintainer(tables, positions)).option(
         "checkpointLocation", checkpoint
     )

@@ -1,7 +1,7 @@
 """Ingest holdings workbooks as files land.
 
 Files are read with the ``binaryFile`` stream source, oldest modification
-time first. Each micro-batch is decoded once (checkpointed), then its lots
+time first. Each micro-batch is decoded once (written to a staging table), then its lots
 and its unreadable files are written into folders named after the batch id
 of the positions and quarantine tables. A replayed batch overwrites its own
 folders, and the stream checkpoint records which files were processed, so
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioweek import schemas
-from folioweek.config import ensure_checkpoint_dir
+from folioweek.config import materialize
 from folioweek.sources import workbooks as W
 
 # Schema of Spark's binaryFile source.
@@ -42,7 +42,7 @@ class WorkbookBatchWriter:
         self.quarantine_path = quarantine_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = W.decode_workbooks(batch).checkpoint()
+        decoded = materialize(W.decode_workbooks(batch), "stream-workbooks")
         W.workbook_positions(decoded).write.mode("overwrite").parquet(
             f"{self.positions_path}/batch_id={batch_id}"
         )
@@ -52,7 +52,6 @@ class WorkbookBatchWriter:
 
 
 def start_workbook_stream(stream: DataFrame, positions_path: str, quarantine_path: str, checkpoint: str):
-    ensure_checkpoint_dir(stream.sparkSession)
     return (
         stream.writeStream.foreachBatch(WorkbookBatchWriter(positions_path, quarantine_path))
         .option("checkpointLocation", checkpoint)
