@@ -92,18 +92,42 @@ class QuoteStreamMaintainer:
         Q.quote_quarantine(batch).write.mode("overwrite").parquet(f"{self.t.quarantine}/batch_id={batch_id}")
 
     def _append_new_quotes(self, spark: SparkSession, batch: DataFrame) -> None:
+        """Upsert the batch's quotes into the clean table.
+
+        Keys not seen before are appended. A key already stored is merged
+        with the batch's copies (non-NULL values win, earliest arrival kept);
+        only when that changes the stored row are the trade-date partitions
+        holding such keys rewritten. Replaying a batch appends and rewrites
+        nothing.
+        """
         fresh = Q.clean_quotes(batch).withColumn("trade_date", F.to_date("ts"))
-        if _table_exists(spark, self.t.clean):
-            dates = [r[0] for r in fresh.select("trade_date").distinct().collect()]
-            seen = (
-                spark.read.parquet(self.t.clean)
-                .where(F.col("trade_date").isin(dates))
-                .select(*Q.QUOTE_KEY)
-            )
-            fresh = fresh.join(seen, list(Q.QUOTE_KEY), "left_anti")
-        fresh.select(*CLEAN_COLUMNS, "trade_date").write.mode("append").partitionBy("trade_date").parquet(
+        cols = [*CLEAN_COLUMNS, "trade_date"]
+        if not _table_exists(spark, self.t.clean):
+            fresh.select(*cols).write.mode("append").partitionBy("trade_date").parquet(self.t.clean)
+            return
+        fresh = materialize(fresh.select(*cols), "stream-batch-quotes")
+        dates = [r[0] for r in fresh.select("trade_date").distinct().collect()]
+        stored = spark.read.parquet(self.t.clean).where(F.col("trade_date").isin(dates)).select(*cols)
+        key = list(Q.QUOTE_KEY)
+        fresh.join(stored.select(*key), key, "left_anti").write.mode("append").partitionBy("trade_date").parquet(
             self.t.clean
         )
+        hits = stored.join(fresh.select(*key), key, "left_semi")
+        merged = Q.clean_quotes(hits.unionByName(fresh.join(hits.select(*key), key, "left_semi"))).withColumn(
+            "trade_date", F.to_date("ts")
+        )
+        changed = materialize(merged.select(*cols).exceptAll(hits), "stream-changed-quotes")
+        changed_dates = [r[0] for r in changed.select("trade_date").distinct().collect()]
+        if not changed_dates:
+            return
+        rewritten = (
+            spark.read.parquet(self.t.clean)
+            .where(F.col("trade_date").isin(changed_dates))
+            .select(*cols)
+            .join(changed.select(*key), key, "left_anti")
+            .unionByName(changed)
+        )
+        write_weeks(spark, materialize(rewritten, "stream-rewrite"), self.t.clean, changed_dates, changed_dates, "trade_date")
 
     def _upsert_bars(self, spark: SparkSession, batch: DataFrame) -> list:
         keys = (
