@@ -149,7 +149,7 @@ def _pieces(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _joined(ordinals: list) -> Column:
-    parts = F.array_sort(F.collect_list(F.struct(*ordinals, F.col("html"))))
+    parts = F.sort_array(F.collect_list(F.struct(*ordinals, F.col("html"))))
     return F.array_join(F.transform(parts, lambda p: p["html"]), "\n")
 
 

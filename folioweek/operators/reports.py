@@ -52,6 +52,49 @@ def group_return(groups: DataFrame) -> DataFrame:
     )
 
 
+def ranked_groups(groups: DataFrame) -> DataFrame:
+    """``holding_groups`` with every rank the holding sections need, from one window pass.
+
+    Within a portfolio-week the groups are distinct by (ticker, asset type),
+    so the holdings order is total and:
+
+    * ``rank`` numbers the holdings in return order;
+    * ``n - rank + 1`` is the position in the exact reverse order (worst first);
+    * ``dividend_rank`` numbers the paying holdings in return order.
+
+    All three use one partitioning and one ordering, so Spark computes them in
+    a single shuffle, sort and window operator.
+    """
+    w = Window.partitionBy(*K).orderBy(*holding_order())
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pays = F.when(F.col("dividend") > 0, F.lit(1)).otherwise(F.lit(0))
+    return groups.select(
+        "*",
+        F.row_number().over(w).alias("rank"),
+        F.sum(pays).over(running).cast("int").alias("dividend_rank"),
+        F.count(F.lit(1)).over(whole).cast("int").alias("n"),
+    )
+
+
+def sections_from_ranked(ranked: DataFrame, n: int = 3) -> tuple:
+    """(dividends, movers, holdings) tables from ``ranked_groups``, without further shuffles."""
+    dividends = ranked.where(F.col("dividend") > 0).select(
+        *K,
+        F.col("dividend_rank").alias("rank"),
+        "ticker",
+        "asset_type",
+        "dividend",
+        dividend_yield_pct().alias("dividend_yield_pct"),
+    )
+    cols = ["ticker", "asset_type", "return_pct"]
+    top = ranked.where(F.col("rank") <= n).select(*K, F.lit("top").alias("side"), "rank", *cols)
+    bottom_rank = (F.col("n") - F.col("rank") + 1).cast("int")
+    bottom = ranked.where(bottom_rank <= n).select(*K, F.lit("bottom").alias("side"), bottom_rank.alias("rank"), *cols)
+    holdings = ranked.select(*K, "rank", "ticker", "asset_type", "close", "return_pct")
+    return dividends, top.unionByName(bottom), holdings
+
+
 def _collapse(df: DataFrame, values, by: str) -> DataFrame:
     """Distinct holdings; ``by='values'`` collapses equal values to the smallest ticker."""
     if by == "grouped":

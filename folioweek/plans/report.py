@@ -80,7 +80,7 @@ class WeeklyReport:
         """The same report with its shared inputs written once to the shared checkpoint folder.
 
         All five sections, the message keys and the portfolio's own return
-        read the per-holding groups; the summary also reads the index
+        read the ranked per-holding groups; the summary also reads the index
         returns. Writing both once as tables below ``spark.checkpoint.dir``
         computes the quote aggregation and the positions join once for every
         branch, and cuts their lineage so a lost executor does not recompute
@@ -92,7 +92,7 @@ class WeeklyReport:
             self.positions, self.quotes, self.start, self.end, self.benchmarks, self.complete,
             self.restrict_to_held, self.deduplicated,
         )
-        other.__dict__["groups"] = materialize(self.groups, "report-groups")
+        other.__dict__["ranked"] = materialize(self.ranked, "report-holdings")
         other.__dict__["index_returns"] = materialize(self.index_returns, "index-returns")
         return other
 
@@ -100,9 +100,13 @@ class WeeklyReport:
     def groups(self) -> DataFrame:
         return RP.holding_groups(self.holdings)
 
+    @cached_property
+    def ranked(self) -> DataFrame:
+        return RP.ranked_groups(self.groups)
+
     @cached_property
     def keys(self) -> DataFrame:
-        return self.groups.select("portfolio_id", "week_start").distinct()
+        return self.ranked.where("rank = 1").select("portfolio_id", "week_start")
 
     @cached_property
     def portfolio_returns(self) -> DataFrame:
@@ -111,7 +115,7 @@ class WeeklyReport:
     @cached_property
     def report_returns(self) -> DataFrame:
         """Portfolio returns as the report shows them, from the shared groups."""
-        return RP.group_return(self.groups)
+        return RP.group_return(self.ranked)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -124,15 +128,15 @@ class WeeklyReport:
 
     @cached_property
     def dividends(self) -> DataFrame:
-        return RP.dividend_report(self.groups, by="grouped")
+        return RP.sections_from_ranked(self.ranked)[0]
 
     @cached_property
     def movers(self) -> DataFrame:
-        return RP.movers_report(self.groups, by="grouped")
+        return RP.sections_from_ranked(self.ranked)[1]
 
     @cached_property
     def holdings_table(self) -> DataFrame:
-        return RP.holdings_report(self.groups, by="grouped")
+        return RP.sections_from_ranked(self.ranked)[2]
 
     @cached_property
     def rows(self) -> DataFrame:
