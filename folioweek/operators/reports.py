@@ -140,6 +140,13 @@ def holdings_report(holdings: DataFrame, by: str = "ticker") -> DataFrame:
     return _ranked(rows, holding_order()).select(*K, "rank", "ticker", "asset_type", "close", "return_pct")
 
 
+_ROW_TYPE = "array<struct<label:string,return_pct:double>>"
+
+
+def _labelled(label, ret):
+    return F.struct(label.cast("string").alias("label"), ret.cast("double").alias("return_pct"))
+
+
 def benchmark_report(
     portfolio_returns: DataFrame,
     index_returns: DataFrame,
@@ -148,25 +155,25 @@ def benchmark_report(
 ) -> DataFrame:
     """The portfolio's own row and each benchmark's row per portfolio-week, ranked by return.
 
-    ``index_returns`` has at most one row per benchmark and week (a size set
-    by the parameters), so it is broadcast to the portfolio-weeks. With
-    ``require_all_benchmarks`` a week in which some benchmark has no return
-    has no rows at all.
+    The benchmark rows of a week are gathered into one small array (at most
+    one entry per benchmark, a size set by the parameters) and broadcast to
+    the portfolio-weeks, so the portfolio returns are read once and each
+    portfolio-week expands to its own rows without a shuffle of their own.
+    With ``require_all_benchmarks`` a week in which some benchmark has no
+    return has no rows at all.
     """
-    idx = index_returns
-    pret = portfolio_returns
+    per_week = index_returns.groupBy("week_start").agg(
+        F.collect_list(_labelled(F.col("label"), F.col("return_pct"))).alias("idx"),
+        F.count_distinct("label").alias("n_idx"),
+    )
+    how = "left"
     if require_all_benchmarks:
-        full = (
-            idx.groupBy("week_start")
-            .agg(F.count_distinct("label").alias("n"))
-            .where(F.col("n") == len(set(benchmarks)))
-            .select("week_start")
-        )
-        idx = idx.join(F.broadcast(full), "week_start", "left_semi")
-        pret = pret.join(F.broadcast(full), "week_start", "left_semi")
-    own = pret.select(*K, F.lit(PORTFOLIO_LABEL).alias("label"), "return_pct")
-    others = pret.select(*K).join(F.broadcast(idx), "week_start").select(*K, "label", "return_pct")
-    rows = own.unionByName(others)
+        per_week = per_week.where(F.col("n_idx") == len(set(benchmarks)))
+        how = "inner"
+    joined = portfolio_returns.join(F.broadcast(per_week), "week_start", how)
+    own = F.array(_labelled(F.lit(PORTFOLIO_LABEL), F.col("return_pct")))
+    others = F.coalesce(F.col("idx"), F.array().cast(_ROW_TYPE))
+    rows = joined.select(*K, F.explode(F.concat(own, others)).alias("r")).select(*K, "r.label", "r.return_pct")
     order = (F.col("return_pct").desc_nulls_last(), F.col("label").asc())
     return _ranked(rows, order).select(*K, "label", "return_pct", "rank")
 

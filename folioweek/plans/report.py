@@ -41,17 +41,16 @@ class WeeklyReport:
     deduplicated: bool = False
 
     def __post_init__(self):
+        self._materialized = False
         if self.complete not in ("symbol", "portfolio"):
             raise ValueError("complete must be 'symbol' or 'portfolio'")
 
     @cached_property
     def bars(self) -> DataFrame:
+        """Bars of the held symbols (all quoted symbols with ``restrict_to_held=False``)."""
         q = self.quotes
         if self.restrict_to_held:
-            spark = self.positions.sparkSession
-            indices = spark.range(1).select(F.explode(F.array(*[F.lit(s) for s in self.benchmarks])).alias("symbol"))
-            wanted = held_symbols(self.positions).unionByName(indices)
-            q = q.join(wanted, "symbol", "left_semi")
+            q = q.join(held_symbols(self.positions), "symbol", "left_semi")
         return B.weekly_bars(q, self.start, self.end, deduplicated=self.deduplicated)
 
     @cached_property
@@ -60,7 +59,10 @@ class WeeklyReport:
 
     @cached_property
     def index_returns(self) -> DataFrame:
-        return B.index_returns(self.bars, self.benchmarks)
+        """Benchmark returns from their own scan: the symbol filter reaches the Parquet reader."""
+        q = self.quotes.where(F.col("symbol").isin(list(self.benchmarks)))
+        bars = B.weekly_bars(q, self.start, self.end, deduplicated=self.deduplicated)
+        return B.index_returns(bars, self.benchmarks)
 
     @cached_property
     def symbol_holdings(self) -> DataFrame:
@@ -93,6 +95,7 @@ class WeeklyReport:
             self.restrict_to_held, self.deduplicated,
         )
         other.__dict__["ranked"] = materialize(self.ranked, "report-holdings")
+        other._materialized = True
         other.__dict__["index_returns"] = materialize(self.index_returns, "index-returns")
         return other
 
@@ -115,7 +118,10 @@ class WeeklyReport:
     @cached_property
     def report_returns(self) -> DataFrame:
         """Portfolio returns as the report shows them, from the shared groups."""
-        return RP.group_return(self.ranked)
+        # Once materialised, the ranked table is the cheapest source; otherwise
+        # the plain aggregate avoids computing ranks only to drop them.
+        source = self.ranked if self._materialized else self.groups
+        return RP.group_return(source)
 
     @cached_property
     def summary(self) -> DataFrame:
