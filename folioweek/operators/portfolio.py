@@ -32,20 +32,31 @@ def portfolio_return(holdings: DataFrame) -> DataFrame:
     )
 
 
-def position_contributions(holdings: DataFrame) -> DataFrame:
-    """Each lot's closing value, its weight in the portfolio-week and its return contribution."""
+def position_weights(holdings: DataFrame) -> DataFrame:
+    """Holdings with each lot's closing value and its weight in the portfolio-week.
+
+    The portfolio-week totals are a partial aggregate joined back on the key,
+    not a window, so a portfolio holding a large share of the lots is never
+    gathered into one task.
+    """
     lots = holdings.withColumn("market_value", market_value())
     totals = lots.groupBy(*K).agg(F.sum("market_value").alias("total"))
-    weight = F.try_divide(F.col("market_value"), F.col("total"))
-    return lots.join(totals, list(K)).select(
+    return lots.join(totals, list(K)).withColumn(
+        "weight", F.try_divide(F.col("market_value"), F.col("total"))
+    ).drop("total")
+
+
+def position_contributions(holdings: DataFrame) -> DataFrame:
+    """Each lot's closing value, its weight in the portfolio-week and its return contribution."""
+    return position_weights(holdings).select(
         "portfolio_id",
         "week_start",
         "asset_type",
         "ticker",
         "quantity",
         "market_value",
-        weight.alias("weight"),
-        (F.col("return_pct") * weight).alias("contribution_pct"),
+        "weight",
+        (F.col("return_pct") * F.col("weight")).alias("contribution_pct"),
     )
 
 

@@ -95,7 +95,8 @@ def rendered_cells(rows: DataFrame) -> DataFrame:
     )
 
 
-def _row_html(cells: Column) -> Column:
+def html_row(cells: Column) -> Column:
+    """One ``<tr>`` from an array of (text, colour) cells; colour styles the cell, text is escaped."""
     tds = F.transform(
         cells,
         lambda c: F.concat(
@@ -113,6 +114,11 @@ def _escape_text(s: str) -> str:
     return s.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
 
 
+def html_table(title: str, headers) -> tuple:
+    """(opening, closing) HTML of a titled table with its header cells, rows going between."""
+    return _section_open(title, headers), _SECTION_CLOSE
+
+
 def _section_open(title: str, headers) -> str:
     esc = _escape_text
     ths = "".join(f"<th>{esc(h)}</th>" for h in headers)
@@ -126,7 +132,7 @@ def _section_frames(keys: DataFrame) -> DataFrame:
     """(K, section, position, open_html) for every key and section; empty sections keep their header."""
     spec = F.array(
         *[
-            F.struct(F.lit(name).alias("section"), F.lit(i + 1).alias("position"), F.lit(_section_open(t, h)).alias("open_html"))
+            F.struct(F.lit(name).alias("section"), F.lit(i + 1).alias("position"), F.lit(html_table(t, h)[0]).alias("open_html"))
             for i, (name, t, h) in enumerate(SECTIONS)
         ]
     )
@@ -138,7 +144,7 @@ def _pieces(rows: DataFrame, keys: DataFrame) -> DataFrame:
     pos = F.create_map(*[x for n, p in SECTION_POSITION.items() for x in (F.lit(n), F.lit(p))])
     body_rows = rows.select(
         *K, "section", pos[F.col("section")].alias("position"), F.col("rank").cast("long").alias("ordinal"),
-        _row_html(F.col("cells")).alias("html"),
+        html_row(F.col("cells")).alias("html"),
     )
     frames = _section_frames(keys)
     opens = frames.select(*K, "section", "position", F.lit(0).cast("long").alias("ordinal"), F.col("open_html").alias("html"))
@@ -153,13 +159,19 @@ def _joined(ordinals: list) -> Column:
     return F.array_join(F.transform(parts, lambda p: p["html"]), "\n")
 
 
+def concat_rows(df: DataFrame, keys, order, html: str = "html", name: str = "html") -> DataFrame:
+    """One row per ``keys`` with the ``html`` pieces joined by newlines in ``order``.
+
+    A grouped aggregate: each group's pieces are collected, sorted by the
+    explicit order columns and joined; a group is one report's content.
+    """
+    pieces = df if html == "html" else df.withColumnRenamed(html, "html")
+    return pieces.groupBy(*keys).agg(_joined([F.col(c) for c in order]).alias(name))
+
+
 def report_sections_html(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """One HTML table per key and section: title, header cells, then rows in rank order."""
-    return (
-        _pieces(rows, keys.select(*K).distinct())
-        .groupBy(*K, "section", "position")
-        .agg(_joined([F.col("ordinal")]).alias("html"))
-    )
+    return concat_rows(_pieces(rows, keys.select(*K).distinct()), [*K, "section", "position"], ["ordinal"])
 
 
 def report_heading(start, end) -> Column:
@@ -187,8 +199,5 @@ def weekly_report_body(rows: DataFrame, keys: DataFrame, start, end, style: str
         '<!DOCTYPE html>\n<html lang="pt-BR">\n<head>\n<meta charset="utf-8">\n'
         f"<title>{REPORT_SUBJECT}</title>\n{style_tag}</head>\n<body>\n"
     )
-    return pieces.groupBy(*K).agg(
-        F.concat(F.lit(head), _joined([F.col("position"), F.col("ordinal")]), F.lit("\n</body>\n</html>\n")).alias(
-            "body"
-        )
-    )
+    content = concat_rows(pieces, list(K), ["position", "ordinal"], name="content")
+    return content.select(*K, F.concat(F.lit(head), F.col("content"), F.lit("\n</body>\n</html>\n")).alias("body"))

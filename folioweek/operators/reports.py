@@ -121,23 +121,40 @@ def dividend_report(holdings: DataFrame, by: str = "ticker") -> DataFrame:
     )
 
 
+def rank_holdings(rows: DataFrame) -> DataFrame:
+    """Distinct holdings of each portfolio-week numbered 1.. in return order."""
+    return _ranked(rows, holding_order())
+
+
+def top_movers(rows: DataFrame, n: int = 3) -> DataFrame:
+    """The n best distinct holdings of each portfolio-week, best first; no sign filter.
+
+    The row_number filter plans as a per-group limit, also applied before
+    the shuffle, so only n rows per group and task move.
+    """
+    return rank_holdings(rows).where(F.col("rank") <= n).withColumn("side", F.lit("top"))
+
+
+def bottom_movers(rows: DataFrame, n: int = 3) -> DataFrame:
+    """The n worst distinct holdings of each portfolio-week, worst first (exact reverse order)."""
+    ranked = _ranked(rows, reverse_holding_order())
+    return ranked.where(F.col("rank") <= n).withColumn("side", F.lit("bottom"))
+
+
 def movers_report(holdings: DataFrame, n: int = 3, by: str = "ticker") -> DataFrame:
     """The n best ('top') and n worst ('bottom') holdings of each portfolio-week.
 
-    No sign filter: a top mover may have lost. The row_number filter plans
-    as a per-group limit that is applied before the shuffle as well.
+    With fewer than 2n holdings the sides share rows.
     """
     rows = _collapse(holdings, ["asset_type", "return_pct"], by)
     cols = [*K, "side", "rank", "ticker", "asset_type", "return_pct"]
-    top = _ranked(rows, holding_order()).where(F.col("rank") <= n).withColumn("side", F.lit("top"))
-    bottom = _ranked(rows, reverse_holding_order()).where(F.col("rank") <= n).withColumn("side", F.lit("bottom"))
-    return top.select(*cols).unionByName(bottom.select(*cols))
+    return top_movers(rows, n).select(*cols).unionByName(bottom_movers(rows, n).select(*cols))
 
 
 def holdings_report(holdings: DataFrame, by: str = "ticker") -> DataFrame:
     """Every distinct holding of a portfolio-week with its adjusted close, in return order."""
     rows = _collapse(holdings, ["asset_type", "close", "return_pct"], by)
-    return _ranked(rows, holding_order()).select(*K, "rank", "ticker", "asset_type", "close", "return_pct")
+    return rank_holdings(rows).select(*K, "rank", "ticker", "asset_type", "close", "return_pct")
 
 
 _ROW_TYPE = "array<struct<label:string,return_pct:double>>"

@@ -27,7 +27,7 @@ from folioweek.config import (
 )
 from folioweek.functions import report_window, week_start_of
 from folioweek.operators import bars as B
-from folioweek.plans.outbox import build_outbox, write_weeks
+from folioweek.plans.outbox import build_outbox, write_outbox, write_weeks
 from folioweek.plans.report import WeeklyReport
 from folioweek.sources import quotes as Q
 from folioweek.sources import tables as T
@@ -74,7 +74,7 @@ def write_report(
         for row in r.keys.join(addresses, "portfolio_id", "left_semi").select("week_start").distinct().collect()
     ]
     outbox = build_outbox(r.body(style), recipients, sender)
-    write_weeks(spark, outbox, outbox_path, weeks, with_rows)
+    write_outbox(spark, outbox, outbox_path, weeks, with_rows)
     return list(weeks)
 
 

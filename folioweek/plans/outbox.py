@@ -62,6 +62,11 @@ def write_weeks(
         empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={w.isoformat()}")
 
 
+def write_outbox(spark: SparkSession, outbox: DataFrame, path: str, weeks, weeks_with_rows) -> None:
+    """Replace the outbox partitions of ``weeks`` with ``outbox``, in the outbox schema."""
+    write_weeks(spark, outbox.select(*OUTBOX_COLUMNS), path, weeks, weeks_with_rows)
+
+
 def read_weeks(spark: SparkSession, path: str, schema, weeks, partition_col: str = "week_start") -> DataFrame:
     """Rows of the given weeks from a table written by ``write_weeks``."""
     df = spark.read.schema(schema).parquet(path)
