@@ -270,9 +270,13 @@ def ingest_quotes(spark: SparkSession, quotes_path: str, clean_path: str, quaran
     """
     raw = T.read_quotes(spark, quotes_path)
     Q.quote_quarantine(raw).write.mode("overwrite").parquet(quarantine_path)
+    # Rebalance by trade date: adaptive execution groups each date's rows into
+    # partitions of the advisory size and splits a heavy date, so the table gets
+    # a few right-sized files per date instead of one file per date per task.
     (
         Q.clean_quotes(raw)
         .withColumn("trade_date", F.to_date("ts"))
+        .hint("rebalance", "trade_date")
         .write.mode("overwrite")
         .partitionBy("trade_date")
         .parquet(clean_path)

@@ -46,12 +46,16 @@ def write_weeks(
 
     ``weeks_with_rows`` lists the weeks for which ``df`` has rows; every other
     week in ``weeks`` is overwritten empty, so stale rows of a week that no
-    longer has any disappear. Partitions outside ``weeks`` are kept.
+    longer has any disappear. Partitions outside ``weeks`` are kept. Rows are
+    rebalanced by partition value first, so each partition gets a few files
+    of the advisory size, and a heavy partition is split rather than written
+    by one task.
     """
     present = {_as_date(w) for w in weeks_with_rows}
     wanted = {_as_date(w) for w in weeks}
     (
         df.where(F.col(partition_col).isin(sorted(wanted)))
+        .hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
