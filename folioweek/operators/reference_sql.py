@@ -168,6 +168,181 @@ SELECT portfolio_id, week_start, asset_type, mv AS market_value,
        vr / nullif(mv, 0) AS return_pct
 FROM g"""
 
+_WEEKS = """
+weeks AS (
+  SELECT CAST(w AS DATE) AS week_start
+  FROM range(TIMESTAMP '2025-03-03', TIMESTAMP '2025-05-27', INTERVAL 7 DAY) t(w)
+)"""
+
+_AON = _HOLDINGS + """,
+need AS (
+  SELECT portfolio_id, count(DISTINCT ticker) AS n FROM positions WHERE ticker IS NOT NULL GROUP BY portfolio_id
+),
+cw AS (
+  SELECT h.portfolio_id, h.week_start
+  FROM (SELECT portfolio_id, week_start, count(DISTINCT ticker) AS n FROM holdings GROUP BY ALL) h
+  JOIN need USING (portfolio_id) WHERE h.n = need.n AND need.n > 0
+),
+aon AS (SELECT h.* FROM holdings h SEMI JOIN cw USING (portfolio_id, week_start))"""
+
+CLEAN_QUOTES_SQL = """
+SELECT symbol, ts, seq,
+       max(CASE WHEN isnan(open) THEN NULL ELSE open END) AS open,
+       max(CASE WHEN isnan(high) THEN NULL ELSE high END) AS high,
+       max(CASE WHEN isnan(low) THEN NULL ELSE low END) AS low,
+       max(CASE WHEN isnan(close) THEN NULL ELSE close END) AS close,
+       max(CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END) AS adj_close,
+       max(CASE WHEN isnan(volume) THEN NULL ELSE volume END) AS volume,
+       max(CASE WHEN isnan(dividend) THEN NULL ELSE dividend END) AS dividend,
+       min(received_at) AS received_at
+FROM quotes WHERE ts IS NOT NULL GROUP BY symbol, ts, seq"""
+
+QUOTE_QUARANTINE_SQL = "SELECT * FROM quotes WHERE ts IS NULL"
+
+SCAN_QUOTES_SQL = """
+SELECT * FROM quotes
+WHERE ts >= TIMESTAMP '2025-03-03' AND ts < TIMESTAMP '2025-05-31'
+  AND symbol IN (SELECT ticker || '.SA' FROM positions WHERE ticker IS NOT NULL)"""
+
+SCAN_BENCHMARKS_SQL = """
+SELECT * EXCLUDE (dividend) FROM quotes
+WHERE ts >= TIMESTAMP '2025-03-03' AND ts < TIMESTAMP '2025-05-31' AND symbol IN ('^BVSP', '^DJI')"""
+
+HELD_SYMBOLS_SQL = "SELECT DISTINCT ticker || '.SA' AS symbol FROM positions WHERE ticker IS NOT NULL"
+
+TICKER_OF_SYMBOL_SQL = """
+SELECT DISTINCT symbol,
+       CASE WHEN ends_with(symbol, '.SA') THEN left(symbol, length(symbol) - 3) ELSE symbol END AS ticker
+FROM quotes"""
+
+INCOMPLETE_BARS_SQL = "WITH " + _BARS + """
+SELECT symbol, week_start, list_filter([
+         CASE WHEN open IS NULL THEN 'open' END, CASE WHEN high IS NULL THEN 'high' END,
+         CASE WHEN low IS NULL THEN 'low' END, CASE WHEN close IS NULL THEN 'close' END,
+         CASE WHEN adj_close IS NULL THEN 'adj_close' END, CASE WHEN volume IS NULL THEN 'volume' END,
+         CASE WHEN dividend IS NULL AND NOT starts_with(symbol, '^') THEN 'dividend' END,
+         CASE WHEN open = 0 THEN 'zero_open' END, CASE WHEN close = 0 THEN 'zero_close' END], lambda x: x IS NOT NULL) AS problems
+FROM bars
+WHERE NOT (open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+    AND adj_close IS NOT NULL AND volume IS NOT NULL AND open <> 0 AND close <> 0
+    AND (dividend IS NOT NULL OR starts_with(symbol, '^')))"""
+
+RANK_SYMBOLS_SQL = "WITH " + _PRICED + """
+SELECT ticker, week_start, return_pct,
+       CAST(row_number() OVER (PARTITION BY week_start ORDER BY return_pct DESC, ticker) AS INTEGER) AS rank
+FROM priced"""
+
+TOP_MOVERS_UNIVERSE_SQL = "WITH " + _PRICED + """,
+r AS (
+  SELECT ticker, week_start, return_pct,
+         row_number() OVER (PARTITION BY week_start ORDER BY return_pct DESC, ticker) AS t,
+         row_number() OVER (PARTITION BY week_start ORDER BY return_pct ASC, ticker DESC) AS b
+  FROM priced WHERE ends_with(symbol, '.SA')
+)
+SELECT week_start, 'top' AS side, CAST(t AS INTEGER) AS rank, ticker, return_pct FROM r WHERE t <= 3
+UNION ALL
+SELECT week_start, 'bottom', CAST(b AS INTEGER), ticker, return_pct FROM r WHERE b <= 3"""
+
+DIVIDEND_CALENDAR_SQL = "WITH " + _PRICED + """
+SELECT ticker, week_start, dividend, close, dividend / close * 100 AS dividend_yield_pct
+FROM priced WHERE ends_with(symbol, '.SA') AND dividend > 0"""
+
+DIVIDEND_PAYERS_SQL = "WITH " + _HOLDINGS + " SELECT * FROM holdings WHERE dividend > 0"
+
+POSITION_CONTRIBUTIONS_SQL = "WITH " + _HOLDINGS + """,
+v AS (SELECT *, quantity * close AS market_value FROM holdings),
+t AS (SELECT *, sum(market_value) OVER (PARTITION BY portfolio_id, week_start) AS total FROM v)
+SELECT portfolio_id, week_start, asset_type, ticker, quantity, market_value,
+       market_value / nullif(total, 0) AS weight, return_pct * market_value / nullif(total, 0) AS contribution_pct
+FROM t"""
+
+HOLDING_RETURNS_ALL_OR_NOTHING_SQL = "WITH " + _AON + " SELECT * FROM aon"
+
+PORTFOLIO_RETURN_ALL_OR_NOTHING_SQL = "WITH " + _AON + """
+SELECT portfolio_id, week_start,
+       sum(quantity * close * return_pct) / nullif(sum(quantity * close), 0) AS return_pct
+FROM aon GROUP BY portfolio_id, week_start"""
+
+MOVERS_REPORT_BY_VALUES_SQL = "WITH " + _HOLDINGS + """,
+d AS (SELECT portfolio_id, week_start, asset_type, return_pct, min(ticker) AS ticker FROM holdings GROUP BY ALL),
+r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY portfolio_id, week_start ORDER BY return_pct DESC, ticker, asset_type) AS t,
+    row_number() OVER (PARTITION BY portfolio_id, week_start ORDER BY return_pct ASC, ticker DESC, asset_type DESC) AS b
+  FROM d
+)
+SELECT portfolio_id, week_start, 'top' AS side, CAST(t AS INTEGER) AS rank, ticker, asset_type, return_pct FROM r WHERE t <= 3
+UNION ALL
+SELECT portfolio_id, week_start, 'bottom', CAST(b AS INTEGER), ticker, asset_type, return_pct FROM r WHERE b <= 3"""
+
+HOLDINGS_REPORT_BY_VALUES_SQL = "WITH " + _HOLDINGS + """,
+d AS (SELECT portfolio_id, week_start, asset_type, close, return_pct, min(ticker) AS ticker FROM holdings GROUP BY ALL)
+SELECT portfolio_id, week_start,
+       CAST(row_number() OVER (PARTITION BY portfolio_id, week_start ORDER BY return_pct DESC, ticker, asset_type) AS INTEGER) AS rank,
+       ticker, asset_type, close, return_pct
+FROM d"""
+
+UNPRICED_LOTS_SQL = "WITH " + _PRICED + ", " + _WEEKS + """
+SELECT p.portfolio_id, w.week_start, p.asset_type, p.ticker, p.quantity,
+       CASE WHEN b.symbol IS NULL THEN 'no_quotes' ELSE 'incomplete_bar' END AS reason
+FROM positions p CROSS JOIN weeks w
+LEFT JOIN bars b ON b.symbol = p.ticker || '.SA' AND b.week_start = w.week_start
+LEFT JOIN complete c ON c.symbol = p.ticker || '.SA' AND c.week_start = w.week_start
+WHERE p.ticker IS NOT NULL AND c.symbol IS NULL"""
+
+PORTFOLIO_COVERAGE_SQL = "WITH " + _AON + ", " + _WEEKS + """,
+lots AS (
+  SELECT portfolio_id, count(*) AS lots, count(*) FILTER (WHERE ticker IS NULL) AS null_ticker_lots
+  FROM positions GROUP BY portfolio_id
+),
+priced_lots AS (SELECT portfolio_id, week_start, count(*) AS n FROM holdings GROUP BY ALL)
+SELECT l.portfolio_id, w.week_start, l.lots, l.null_ticker_lots, coalesce(p.n, 0) AS priced_lots,
+       l.lots - l.null_ticker_lots - coalesce(p.n, 0) AS unpriced_lots,
+       (c.portfolio_id IS NOT NULL) AS all_priced
+FROM lots l CROSS JOIN weeks w
+LEFT JOIN priced_lots p ON p.portfolio_id = l.portfolio_id AND p.week_start = w.week_start
+LEFT JOIN cw c ON c.portfolio_id = l.portfolio_id AND c.week_start = w.week_start"""
+
+POSITION_CHECKS_SQL = """
+WITH g AS (
+  SELECT portfolio_id, asset_type, ticker, quantity, institution, account, product, count(*) AS n
+  FROM positions GROUP BY ALL
+),
+s AS (SELECT DISTINCT symbol FROM quotes)
+SELECT portfolio_id, CAST(sum(n) AS BIGINT) AS lots, CAST(sum(n - 1) AS BIGINT) AS duplicate_lots,
+       CAST(coalesce(sum(n) FILTER (WHERE ticker IS NULL), 0) AS BIGINT) AS null_ticker,
+       CAST(coalesce(sum(n) FILTER (WHERE ticker IS NOT NULL AND ticker || '.SA' NOT IN (SELECT symbol FROM s)), 0) AS BIGINT) AS unquoted_ticker,
+       CAST(coalesce(sum(n) FILTER (WHERE ticker IS NOT NULL AND (ticker <> upper(trim(ticker)) OR ends_with(ticker, '.SA'))), 0) AS BIGINT) AS untidy_ticker,
+       CAST(coalesce(sum(n) FILTER (WHERE quantity IS NULL), 0) AS BIGINT) AS null_quantity,
+       CAST(coalesce(sum(n) FILTER (WHERE quantity = 0), 0) AS BIGINT) AS zero_quantity,
+       CAST(coalesce(sum(n) FILTER (WHERE quantity < 0), 0) AS BIGINT) AS negative_quantity
+FROM g GROUP BY portfolio_id"""
+
+UNDELIVERABLE_REPORTS_SQL = "WITH " + _HOLDINGS + """,
+usable AS (
+  SELECT portfolio_id, count(*) FILTER (WHERE recipient IS NOT NULL AND trim(recipient) <> '') AS n
+  FROM recipients GROUP BY portfolio_id
+),
+keys AS (SELECT DISTINCT portfolio_id, week_start FROM holdings)
+SELECT k.portfolio_id, k.week_start,
+       CASE WHEN u.portfolio_id IS NULL THEN 'no_recipient' ELSE 'blank_recipient' END AS reason
+FROM keys k LEFT JOIN usable u USING (portfolio_id)
+WHERE u.portfolio_id IS NULL OR u.n = 0"""
+
+BENCHMARK_BEATERS_SQL = "WITH " + _HOLDINGS + """,
+iw AS (
+  SELECT week_start, max(return_pct) FILTER (WHERE label = '^BVSP') AS b1,
+         max(return_pct) FILTER (WHERE label = '^DJI') AS b2
+  FROM idx GROUP BY week_start
+)
+SELECT p.week_start, count(p.return_pct) AS portfolios,
+       CASE WHEN max(b1) IS NULL THEN NULL ELSE count(*) FILTER (WHERE p.return_pct > b1) END AS beat_bvsp,
+       CASE WHEN max(b2) IS NULL THEN NULL ELSE count(*) FILTER (WHERE p.return_pct > b2) END AS beat_dji,
+       CASE WHEN max(b1) IS NULL OR max(b2) IS NULL THEN NULL
+            ELSE count(*) FILTER (WHERE p.return_pct > b1 AND p.return_pct > b2) END AS beat_both
+FROM pret p LEFT JOIN iw USING (week_start) GROUP BY p.week_start"""
+
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "weekly_bars": WEEKLY_BARS_SQL,
@@ -187,4 +362,25 @@ REFERENCE_SQL = {
     "ticker_holders": TICKER_HOLDERS_SQL,
     "dividend_income": DIVIDEND_INCOME_SQL,
     "asset_type_breakdown": ASSET_TYPE_BREAKDOWN_SQL,
+    "clean_quotes": CLEAN_QUOTES_SQL,
+    "quote_quarantine": QUOTE_QUARANTINE_SQL,
+    "scan_quotes": SCAN_QUOTES_SQL,
+    "scan_benchmarks": SCAN_BENCHMARKS_SQL,
+    "held_symbols": HELD_SYMBOLS_SQL,
+    "ticker_of_symbol": TICKER_OF_SYMBOL_SQL,
+    "incomplete_bars": INCOMPLETE_BARS_SQL,
+    "rank_symbols": RANK_SYMBOLS_SQL,
+    "top_movers_universe": TOP_MOVERS_UNIVERSE_SQL,
+    "dividend_calendar": DIVIDEND_CALENDAR_SQL,
+    "dividend_payers": DIVIDEND_PAYERS_SQL,
+    "position_contributions": POSITION_CONTRIBUTIONS_SQL,
+    "holding_returns_all_or_nothing": HOLDING_RETURNS_ALL_OR_NOTHING_SQL,
+    "portfolio_return_all_or_nothing": PORTFOLIO_RETURN_ALL_OR_NOTHING_SQL,
+    "movers_report_by_values": MOVERS_REPORT_BY_VALUES_SQL,
+    "holdings_report_by_values": HOLDINGS_REPORT_BY_VALUES_SQL,
+    "unpriced_lots": UNPRICED_LOTS_SQL,
+    "portfolio_coverage": PORTFOLIO_COVERAGE_SQL,
+    "position_checks": POSITION_CHECKS_SQL,
+    "undeliverable_reports": UNDELIVERABLE_REPORTS_SQL,
+    "benchmark_beaters": BENCHMARK_BEATERS_SQL,
 }
