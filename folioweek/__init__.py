@@ -7,7 +7,7 @@ indices, dividend yields and the best and worst performers, and renders
 one HTML report per portfolio and week into an outbox table.
 
 Every analytic is a ``DataFrame -> DataFrame`` function keyed by
-``(portfolio_id, week_start)``; nothing is collected to the driver and no
+``(portfolio_id, week_start)``; nothing is collected to the Spark driver and no
 loop runs over portfolios or weeks of data.
 """
 

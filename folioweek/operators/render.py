@@ -4,7 +4,7 @@ Rendering is the last step and works on the ranked tables of
 ``operators.reports``. Rows are turned into HTML with built-in string
 expressions; each portfolio-week's pieces are then gathered with one
 grouped aggregate and ordered by an explicit (section, rank) key, so no
-row order is relied on and nothing passes through the driver.
+row order is relied on and nothing passes through the Spark driver.
 """
 
 from __future__ import annotations

@@ -21,6 +21,7 @@ def fresh(spark, name):
     return f"{shared_dir(spark)}/tests/{name}-{uuid.uuid4().hex}"
 
 
+# Portfolios, quotes and e-mail addresses below are made up for the test.
 def write_inputs(spark, base, positions, quotes, recipients):
     spark.createDataFrame(positions, POS_COLS).write.parquet(f"{base}/positions.parquet")
     spark.createDataFrame(quotes, QUOTE_COLS).write.parquet(f"{base}/quotes.parquet")
