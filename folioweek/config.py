@@ -20,6 +20,9 @@ PORTFOLIO_LABEL = "CARTEIRA"
 DEFAULT_SENDER = "relatorios@example.com"
 REPORT_SUBJECT = "Rentabilidade da carteira na semana"
 REPORT_CONTENT_TYPE = "text/html"
+# A landed file may be this much older than the newest one and still be read by a stream. Spark's own
+# default, a week, silently skips files that arrive later.
+MAX_FILE_AGE = "3650d"
 
 
 def as_date(value) -> _dt.date:
@@ -67,12 +70,6 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/folioweek/{name}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write below the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd")
-
-
 def materialize(df, name: str = "stage"):
     """Write ``df`` once as Parquet below the shared folder and read it back.
 

@@ -65,6 +65,11 @@ def dividend_yield_pct(dividend="dividend", close="close") -> Column:
     return F.try_divide(_col(dividend), _col(close)) * F.lit(100.0)
 
 
+def trimmed(c) -> Column:
+    """Text without white space at either end: tabs, line ends and Unicode spaces as well as plain ones."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
 def iso_date(d) -> Column:
     """A date as ``YYYY-MM-DD`` text."""
     return F.date_format(_col(d), "yyyy-MM-dd")

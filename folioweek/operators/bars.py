@@ -96,15 +96,18 @@ def complete_bars(bars: DataFrame) -> DataFrame:
     return bars.where(is_complete())
 
 
-def incomplete_bars(bars: DataFrame) -> DataFrame:
-    """Each incomplete bar with the list of gaps that make it so, in a fixed order."""
+def bar_problems():
+    """The gaps of a bar in a fixed order: missing fields, then zero prices."""
     checks = [F.when(F.col(c).isNull(), F.lit(c)) for c in PRICE_FIELDS]
     checks.append(F.when(F.col("dividend").isNull() & _needs_dividend(), F.lit("dividend")))
     checks.append(F.when(F.col("open") == 0, F.lit("zero_open")))
     checks.append(F.when(F.col("close") == 0, F.lit("zero_close")))
-    return bars.where(~is_complete()).select(
-        "symbol", "week_start", F.array_compact(F.array(*checks)).alias("problems")
-    )
+    return F.array_compact(F.array(*checks))
+
+
+def incomplete_bars(bars: DataFrame) -> DataFrame:
+    """Each incomplete bar with the list of gaps that make it so."""
+    return bars.where(~is_complete()).select("symbol", "week_start", bar_problems().alias("problems"))
 
 
 def adjust_prices(bars: DataFrame) -> DataFrame:

@@ -10,8 +10,6 @@ partition through skew-join handling.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +27,6 @@ def week_calendar(start, end) -> Column:
     return F.sequence(F.lit(first), F.lit(last), F.expr("interval 7 days"))
 
 
-def n_weeks(start, end) -> int:
-    first, last = week_monday(as_date(start)), week_monday(as_date(end))
-    return (last - first).days // 7 + 1
-
-
 def holding_returns(positions: DataFrame, priced: DataFrame) -> DataFrame:
     """Each lot with the return, adjusted close and dividend of every week its symbol is priced.
 
@@ -144,12 +137,3 @@ def unpriced_lots(positions: DataFrame, bars: DataFrame, start, end) -> DataFram
 def dividend_payers(holdings: DataFrame) -> DataFrame:
     """Holdings rows whose symbol went ex-dividend that week."""
     return holdings.where(F.col("dividend") > 0)
-
-
-def week_bounds(start, end) -> tuple:
-    """Monday of the first and of the last week of a range."""
-    return week_monday(as_date(start)), week_monday(as_date(end))
-
-
-def fridays(start) -> _dt.date:
-    return week_monday(as_date(start)) + _dt.timedelta(days=4)

@@ -174,12 +174,17 @@ def report_sections_html(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return concat_rows(_pieces(rows, keys.select(*K).distinct()), [*K, "section", "position"], ["ordinal"])
 
 
-def report_heading(start, end) -> Column:
-    """``<h1>`` with the reported dates joined by ' a ', clipped to the week of each key."""
+def report_dates(start, end) -> Column:
+    """First and last reported date joined by ' a ', clipped to the week of each key."""
     s, e = as_date(start), as_date(end)
     first = F.greatest(F.col("week_start"), F.lit(s))
     last = F.least(F.date_add(F.col("week_start"), 4), F.lit(e))
-    return F.concat(F.lit("<h1>"), iso_date(first), F.lit(" a "), iso_date(last), F.lit("</h1>"))
+    return F.concat(iso_date(first), F.lit(" a "), iso_date(last))
+
+
+def report_heading(start, end) -> Column:
+    """The reported dates as the report's ``<h1>``."""
+    return F.concat(F.lit("<h1>"), report_dates(start, end), F.lit("</h1>"))
 
 
 def weekly_report_body(rows: DataFrame, keys: DataFrame, start, end, style: str = "") -> DataFrame:

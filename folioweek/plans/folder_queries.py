@@ -16,6 +16,7 @@ from folioweek.operators import bars as B
 from folioweek.operators import checks as C
 from folioweek.operators import holdings as H
 from folioweek.operators import portfolio as P
+from folioweek.operators import render as R
 from folioweek.operators import reports as RP
 from folioweek.plans.outbox import build_outbox as _build_outbox
 from folioweek.plans.report import WeeklyReport
@@ -144,7 +145,7 @@ def complete_weeks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holding_returns_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder, "portfolio").holdings
+    return _report(spark, folder, "portfolio").with_written_bars().holdings
 
 
 def unpriced_lots(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,15 +177,31 @@ def portfolio_return(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def portfolio_return_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder, "portfolio").portfolio_returns
+    return _report(spark, folder, "portfolio").with_written_bars().portfolio_returns
 
 
 def position_contributions(spark: SparkSession, folder: str) -> DataFrame:
-    return P.position_contributions(_report(spark, folder).holdings)
+    return P.position_contributions(_report(spark, folder).with_written_bars().holdings)
 
 
 def asset_type_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return P.asset_type_breakdown(_report(spark, folder).holdings)
+    return P.asset_type_breakdown(_report(spark, folder).with_written_bars().holdings)
+
+
+def asset_type_returns_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
+    """The breakdown by asset type, for portfolio-weeks with every ticker priced."""
+    return P.asset_type_breakdown(_report(spark, folder, "portfolio").with_written_bars().holdings)
+
+
+def report_heading(spark: SparkSession, folder: str) -> DataFrame:
+    """The dates in the heading of each portfolio-week's report."""
+    keys = _report(spark, folder).holdings.select("portfolio_id", "week_start").distinct()
+    return keys.withColumn("heading", R.report_dates(DEFAULT_START, DEFAULT_END))
+
+
+def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which symbols can be priced each week, what the others lack, and the lots concerned."""
+    return C.symbol_coverage(_positions(spark, folder), _quotes(spark, folder), DEFAULT_START, DEFAULT_END)
 
 
 def ticker_holders(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,7 +225,7 @@ def benchmark_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_report_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder, "portfolio").summary
+    return _report(spark, folder, "portfolio").with_written_bars().summary
 
 
 def dividend_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +233,7 @@ def dividend_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movers_report(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder).movers
+    return _report(spark, folder).with_written_bars().movers
 
 
 def movers_report_by_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,7 +106,7 @@ def weekly_report_run(
 
     A Saturday run covers Monday to Friday. Returns the weeks replaced.
     """
-    start, end = report_window(run_date)
+    start, end = saturday_window(run_date)
     positions, quotes, recipients = _read_report_inputs(
         spark, positions_path, quotes_path, recipients_path, start, end
     )
@@ -114,6 +114,16 @@ def weekly_report_run(
     return write_report(spark, report, recipients, outbox_path, mondays(start, end), sender, style)
 
 
+def saturday_window(run_date) -> tuple:
+    """Monday and Friday of the week that a run on ``run_date`` reports; only a Saturday has one.
+
+    Any other day would replace a whole week's reports with those of a part of it.
+    """
+    if as_date(run_date).weekday() != 5:
+        raise ValueError(f"run date {run_date} is not a Saturday")
+    return report_window(run_date)
+
+
 def validate_backfill_range(start, end) -> tuple:
     s, e = as_date(start), as_date(end)
     if s.weekday() != 0:
@@ -229,7 +239,7 @@ def merge_quotes_into_bars(
         keys, ["symbol", "week_start"], "left_semi"
     ).drop("week_start")
     fresh = B.weekly_bars(touched_quotes, start, end)
-    existing = spark.read.schema(schemas.WEEKLY_BARS).parquet(bars_path) if _exists(spark, bars_path) else None
+    existing = spark.read.schema(schemas.WEEKLY_BARS).parquet(bars_path) if T.table_exists(spark, bars_path) else None
     cols = [f.name for f in schemas.WEEKLY_BARS.fields]
     merged = fresh.select(*cols)
     if existing is not None:
@@ -251,14 +261,6 @@ def merge_late_quotes(
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 # Ingest -------------------------------------------------------------------------
 
 
@@ -325,7 +327,7 @@ def workbook_report_run(
 
     Unreadable files are set aside and do not stop the run.
     """
-    start, end = report_window(run_date)
+    start, end = saturday_window(run_date)
     quotes = T.read_quotes(spark, quotes_path)
     recipients = T.read_recipients(spark, recipients_path)
     check_inputs(recipients=recipients, quotes=quotes.where(Q.in_date_range(start, end)))

@@ -6,13 +6,13 @@ positions once to give ``holdings``, and every section derives from it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioweek.config import DEFAULT_BENCHMARKS
+from folioweek.config import DEFAULT_BENCHMARKS, materialize
 from folioweek.operators import bars as B
 from folioweek.operators import holdings as H
 from folioweek.operators import portfolio as P
@@ -48,10 +48,16 @@ class WeeklyReport:
     @cached_property
     def bars(self) -> DataFrame:
         """Bars of the held symbols (all quoted symbols with ``restrict_to_held=False``)."""
-        q = self.quotes
-        if self.restrict_to_held:
-            q = q.join(held_symbols(self.positions), "symbol", "left_semi")
-        return B.weekly_bars(q, self.start, self.end, deduplicated=self.deduplicated)
+        bars = B.weekly_bars(self.quotes, self.start, self.end, deduplicated=self.deduplicated)
+        if self.restrict_to_held:  # after the bars are built: they are few, the quotes many
+            bars = bars.join(held_symbols(self.positions), "symbol", "left_semi")
+        return bars
+
+    def with_written_bars(self) -> "WeeklyReport":
+        """The same report with its bars written once, for results that read them in several branches."""
+        other = replace(self)
+        other.__dict__["bars"] = materialize(self.bars, "report-bars")
+        return other
 
     @cached_property
     def priced(self) -> DataFrame:
@@ -88,8 +94,6 @@ class WeeklyReport:
         branch, and cuts their lineage so a lost executor does not recompute
         them.
         """
-        from folioweek.config import materialize
-
         other = WeeklyReport(
             self.positions, self.quotes, self.start, self.end, self.benchmarks, self.complete,
             self.restrict_to_held, self.deduplicated,

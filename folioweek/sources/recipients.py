@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folioweek.functions.columns import trimmed
+
 
 def clean_address(c="recipient") -> Column:
     """Address with surrounding white space removed, in lower case; NULL when blank."""
     col = F.col(c) if isinstance(c, str) else c
-    trimmed = F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
-    return F.when(trimmed != "", trimmed)
+    address = F.lower(trimmed(col))
+    return F.when(address != "", address)
 
 
 def recipient_addresses(recipients: DataFrame) -> DataFrame:

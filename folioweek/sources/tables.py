@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,3 +81,19 @@ def check_not_null(df: DataFrame, name: str, columns) -> None:
 def table_path(folder: str, name: str) -> str:
     """Path of a named Parquet table inside a table folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``.
+
+    Only a missing path means no table. Any other failure, such as a damaged
+    file or a lost connection, is raised: taken for a missing table, it would
+    make an upsert drop the rows it could not read.
+    """
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True

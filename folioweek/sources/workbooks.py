@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from folioweek.functions.columns import trimmed
 from folioweek.sources import xlsx
 
 DECODED = T.StructType(
@@ -121,7 +122,7 @@ def workbook_cell_rejects(decoded: DataFrame) -> DataFrame:
         & F.col("quantity_is_text")
         & F.col("quantity").isNull()
         & raw.isNotNull()
-        & (F.regexp_replace(raw, r"^\s+|\s+$", "") != "")
+        & (trimmed(raw) != "")
     ).select(
         "portfolio_id",
         "sheet_pos",

@@ -135,7 +135,7 @@ def decode(content: bytes):
 
 
 def _cell_value(c, shared):
-    """(text, is_text) of a cell; text None when the cell is empty."""
+    """(text, is_text) of a cell; text None when the cell is empty, is_text None when it is no number either."""
     t = c.get("t", "n")
     if t == "inlineStr":
         is_ = c.find(f"{_MAIN}is")
@@ -151,6 +151,8 @@ def _cell_value(c, shared):
             return None, True
     if t == "str":
         return raw, True
+    if t in ("b", "e"):  # a Boolean or an error: neither number nor text
+        return raw, None
     return raw, False
 
 
@@ -188,12 +190,12 @@ def _sheet_rows(root, pos: int, shared):
         if qcol is not None and qcol in cells:
             raw, is_text = cells[qcol]
             if raw not in (None, ""):
-                if not is_text:
+                if is_text is False:
                     try:
                         qty = float(raw)
                     except ValueError:
                         qty = None
-                elif is_plain_number(raw):
+                elif is_text and is_plain_number(raw):
                     qty = float(raw.strip())
         out.append((pos, num, ticker, qty, raw, bool(is_text)))
     return out

@@ -27,12 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioweek import schemas
-from folioweek.config import DEFAULT_END, DEFAULT_START, materialize
+from folioweek.config import DEFAULT_END, DEFAULT_START, MAX_FILE_AGE, materialize
 from folioweek.operators import bars as B
 from folioweek.operators import holdings as H
 from folioweek.operators import portfolio as P
 from folioweek.plans.outbox import write_weeks
 from folioweek.sources import quotes as Q
+from folioweek.sources.tables import table_exists
 
 CLEAN_COLUMNS = [f.name for f in schemas.QUOTES.fields]
 
@@ -42,18 +43,11 @@ def quote_stream(spark: SparkSession, landing: str, max_files_per_trigger: int =
     return (
         spark.readStream.schema(schemas.QUOTES)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing)
     )
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 @dataclass
 class QuoteTables:
     """Locations of the tables the quote stream maintains. ``bars``/``returns`` are optional."""
@@ -102,7 +96,7 @@ class QuoteStreamMaintainer:
         """
         fresh = Q.clean_quotes(batch).withColumn("trade_date", F.to_date("ts"))
         cols = [*CLEAN_COLUMNS, "trade_date"]
-        if not _table_exists(spark, self.t.clean):
+        if not table_exists(spark, self.t.clean):
             fresh.select(*cols).write.mode("append").partitionBy("trade_date").parquet(self.t.clean)
             return
         fresh = materialize(fresh.select(*cols), "stream-batch-quotes")
@@ -140,7 +134,8 @@ class QuoteStreamMaintainer:
             weeks = sorted(r[0] for r in keys.select("week_start").distinct().collect())
             if not weeks:
                 return []
-            clean = spark.read.parquet(self.t.clean).select(*CLEAN_COLUMNS)
+            days = F.col("trade_date").between(F.lit(weeks[0]), F.date_add(F.lit(weeks[-1]), 6))
+            clean = spark.read.parquet(self.t.clean).where(days).select(*CLEAN_COLUMNS)
             touched = (
                 B.weekday_quotes(clean, self.t.start, self.t.end)
                 .where(F.col("week_start").isin(weeks))
@@ -150,7 +145,7 @@ class QuoteStreamMaintainer:
             fresh = B.weekly_bars(touched, self.t.start, self.t.end, deduplicated=True)
             cols = [f.name for f in schemas.WEEKLY_BARS.fields]
             merged = fresh.select(*cols)
-            if _table_exists(spark, self.t.bars):
+            if table_exists(spark, self.t.bars):
                 kept = (
                     spark.read.schema(schemas.WEEKLY_BARS)
                     .parquet(self.t.bars)

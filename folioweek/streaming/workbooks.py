@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioweek import schemas
-from folioweek.config import materialize
+from folioweek.config import MAX_FILE_AGE, materialize
 from folioweek.sources import workbooks as W
 
 # Schema of Spark's binaryFile source.
@@ -29,6 +29,7 @@ def workbook_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
         .option("pathGlobFilter", "*.xlsx")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", MAX_FILE_AGE)
         .load(landing)
         .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
     )

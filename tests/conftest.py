@@ -17,6 +17,7 @@ def data_dir() -> str:
 def spark(tmp_path_factory):
     s = (
         SparkSession.builder.master("local[4]")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .appName("folioweek-tests")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
@@ -25,8 +26,6 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None) and s.sparkContext.getCheckpointDir() is None:
-        s.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
     yield s
 
 
