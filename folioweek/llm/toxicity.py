@@ -181,9 +181,13 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, usable: Column | None = No
             weights[stem] = weight
     # a longer stem that is as well supported says the same more exactly; one that is less so adds nothing
     for stem in sorted(weights, key=len, reverse=True):
-        shorter = stem[:-1]
-        if stem in weights and shorter in weights:
-            weights.pop(shorter if support[stem] >= 0.9 * support[shorter] else stem)
+        for n in range(len(stem) - 1, STEM_LENGTHS.start - 1, -1):
+            shorter = stem[:n]
+            if stem in weights and shorter in weights:
+                if support[stem] < 0.9 * support[shorter]:
+                    del weights[stem]
+                    break
+                del weights[shorter]
     weights = dict(sorted(weights.items(), key=lambda w: (-support[w[0]], w[0]))[:MAX_STEMS])
     lexicon = Lexicon(weights)
 
