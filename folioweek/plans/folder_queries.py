@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folioweek.config import DEFAULT_BENCHMARKS, DEFAULT_END, DEFAULT_SENDER, DEFAULT_START
+from folioweek.config import DEFAULT_BENCHMARKS, DEFAULT_END, DEFAULT_SENDER, DEFAULT_START, materialize
 from folioweek.operators import bars as B
 from folioweek.operators import checks as C
 from folioweek.operators import holdings as H
+from folioweek.operators import performance as PF
 from folioweek.operators import portfolio as P
 from folioweek.operators import render as R
+from folioweek.operators import repair
 from folioweek.operators import reports as RP
 from folioweek.plans.outbox import build_outbox as _build_outbox
 from folioweek.plans.report import WeeklyReport
@@ -433,3 +435,24 @@ def workbook_report_run(spark: SparkSession, folder: str) -> DataFrame:
         DEFAULT_SENDER,
     )
     return _outbox(spark, f"{base}/outbox", weeks)
+
+
+def portfolio_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes each portfolio's compounded returns beside those of the indices."""
+    report = _report(spark, folder)
+    return materialize(PF.portfolio_performance(report.portfolio_returns, report.index_returns), "performance")
+
+
+def repair_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes a new positions table in which lots carry the quoted ticker they stand for."""
+    return materialize(repair.repair_positions(_positions(spark, folder), _quotes(spark, folder)), "repaired-positions")
+
+
+def report_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the list of messages that quotes received after the cutoff have made wrong."""
+    from folioweek.plans import corrections
+
+    found = corrections.report_corrections(
+        _positions(spark, folder), _quotes(spark, folder), _recipients(spark, folder), DEFAULT_CUTOFF, DEFAULT_START, DEFAULT_END
+    )
+    return materialize(found, "corrections")
