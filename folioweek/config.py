@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import SparkSession
 
@@ -70,6 +72,32 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/folioweek/{name}/{uuid.uuid4().hex}"
 
 
+# Tables that the running job has staged: pairs of session and path.
+_staged: ContextVar[list | None] = ContextVar("staged", default=None)
+
+
+def removes_staged_tables(job):
+    """Decorator for a job that has written its results when it returns: what it staged is then removed.
+
+    After a failure the staged tables stay. One may hold rows of a table that was being replaced.
+    """
+
+    @wraps(job)
+    def run(*args, **kwargs):
+        own: list = []
+        outer = _staged.set(own)
+        try:
+            result = job(*args, **kwargs)
+        finally:
+            _staged.reset(outer)
+        for spark, path in own:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return result
+
+    return run
+
+
 def materialize(df, name: str = "stage"):
     """Write ``df`` once as Parquet below the shared folder and read it back.
 
@@ -80,4 +108,6 @@ def materialize(df, name: str = "stage"):
     spark = df.sparkSession
     path = new_work_path(spark, name)
     df.write.parquet(path)
+    if (staged := _staged.get()) is not None:
+        staged.append((spark, path))
     return spark.read.schema(df.schema).parquet(path)

@@ -23,6 +23,7 @@ from folioweek.config import (
     as_date,
     as_datetime,
     materialize,
+    removes_staged_tables,
     week_monday,
 )
 from folioweek.functions import report_window, week_start_of
@@ -51,6 +52,7 @@ def check_inputs(**tables: DataFrame) -> None:
         T.check_not_null(df, name, schemas.REQUIRED_NON_NULL.get(name, ()))
 
 
+@removes_staged_tables
 def write_report(
     spark: SparkSession,
     report: WeeklyReport,
@@ -208,6 +210,7 @@ def outbox_rerun(
 # Bars ---------------------------------------------------------------------------
 
 
+@removes_staged_tables
 def build_weekly_bars(spark: SparkSession, quotes: DataFrame, bars_path: str, start, end) -> list:
     """Compute the bars of ``[start, end]`` and replace those weeks in the bars table."""
     bars = B.weekly_bars(quotes, start, end)
@@ -218,6 +221,7 @@ def build_weekly_bars(spark: SparkSession, quotes: DataFrame, bars_path: str, st
     return weeks
 
 
+@removes_staged_tables
 def merge_quotes_into_bars(
     spark: SparkSession, new_quotes: DataFrame, all_quotes: DataFrame, bars_path: str, start, end
 ) -> list:
@@ -285,6 +289,7 @@ def ingest_quotes(spark: SparkSession, quotes_path: str, clean_path: str, quaran
     )
 
 
+@removes_staged_tables
 def ingest_workbooks(spark: SparkSession, listing: DataFrame, positions_path: str, quarantine_path: str) -> None:
     """Decode all workbooks of a binary-file listing into a positions table.
 
@@ -296,6 +301,7 @@ def ingest_workbooks(spark: SparkSession, listing: DataFrame, positions_path: st
     W.workbook_positions(decoded).write.mode("overwrite").parquet(positions_path)
 
 
+@removes_staged_tables
 def merge_workbook_positions(
     spark: SparkSession, positions: DataFrame, listing: DataFrame, out_path: str, quarantine_path: str
 ) -> None:
@@ -313,6 +319,7 @@ def merge_workbook_positions(
     merged.write.mode("overwrite").parquet(out_path)
 
 
+@removes_staged_tables
 def workbook_report_run(
     spark: SparkSession,
     listing: DataFrame,

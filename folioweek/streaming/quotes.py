@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioweek import schemas
-from folioweek.config import DEFAULT_END, DEFAULT_START, MAX_FILE_AGE, materialize
+from folioweek.config import DEFAULT_END, DEFAULT_START, MAX_FILE_AGE, materialize, removes_staged_tables
 from folioweek.operators import bars as B
 from folioweek.operators import holdings as H
 from folioweek.operators import portfolio as P
@@ -69,6 +69,7 @@ class QuoteStreamMaintainer:
         if tables.returns and positions is None:
             raise ValueError("maintaining portfolio returns needs the positions table")
 
+    @removes_staged_tables
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()

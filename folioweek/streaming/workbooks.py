@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioweek import schemas
-from folioweek.config import MAX_FILE_AGE, materialize
+from folioweek.config import MAX_FILE_AGE, materialize, removes_staged_tables
 from folioweek.sources import workbooks as W
 
 # Schema of Spark's binaryFile source.
@@ -42,6 +42,7 @@ class WorkbookBatchWriter:
         self.positions_path = positions_path
         self.quarantine_path = quarantine_path
 
+    @removes_staged_tables
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         decoded = materialize(W.decode_workbooks(batch), "stream-workbooks")
         W.workbook_positions(decoded).write.mode("overwrite").parquet(

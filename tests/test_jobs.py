@@ -12,6 +12,7 @@ from folioweek.config import shared_dir
 from folioweek.operators import bars as B
 from folioweek.plans import jobs
 from folioweek.plans.outbox import read_weeks
+from folioweek.streaming.quotes import QuoteStreamMaintainer, QuoteTables
 from tests.conftest import POS_COLS, QUOTE_COLS, lot, trade, week_quotes
 
 W1, W2, W3 = dt.date(2024, 1, 8), dt.date(2024, 1, 15), dt.date(2024, 1, 22)
@@ -107,3 +108,33 @@ def test_late_quotes_upsert_equals_full_rebuild(spark):
     got = sorted(tuple(r) for r in spark.read.schema(schemas.WEEKLY_BARS).parquet(path).select(*B.BAR_COLUMNS).collect())
     want = sorted(tuple(r) for r in B.weekly_bars(quotes, W1, end).select(*B.BAR_COLUMNS).collect())
     assert got == want
+
+
+def staged_files(spark):
+    """Data files that jobs have staged and not removed."""
+    return {os.path.join(d, f) for d, _, files in os.walk(f"{shared_dir(spark)}/folioweek") for f in files}
+
+
+def test_jobs_leave_no_staged_tables(spark):
+    before = staged_files(spark)
+    base = fresh(spark, "tidy")
+    paths = write_inputs(spark, base, [lot(1, "Acoes", "AAAA3", 10.0)], three_weeks(), [(1, "a@example.com")])
+    jobs.weekly_report_run(spark, *paths, f"{base}/outbox", W2 + dt.timedelta(days=5))
+    quotes = spark.read.parquet(paths[1])
+    jobs.merge_late_quotes(spark, quotes, f"{base}/bars", "2024-01-16 00:00:00", W1, W3 + dt.timedelta(days=4))
+    assert staged_files(spark) == before
+    assert len(outbox_rows(spark, f"{base}/outbox", [W2])) == 1 and spark.read.parquet(f"{base}/bars").count() == 9
+
+
+def test_quote_stream_leaves_no_staged_tables(spark):
+    before = staged_files(spark)
+    base = fresh(spark, "tidy-stream")
+    maintain = QuoteStreamMaintainer(
+        QuoteTables(clean=f"{base}/clean", quarantine=f"{base}/quarantine", bars=f"{base}/bars", returns=f"{base}/returns", start=W1, end=W3 + dt.timedelta(days=4)),
+        spark.createDataFrame([lot(1, "Acoes", "AAAA3", 10.0)], POS_COLS),
+    )
+    rows = three_weeks()
+    for k, part in enumerate((rows[:9], rows[6:])):
+        maintain(spark.createDataFrame(part, QUOTE_COLS), k)
+    assert staged_files(spark) == before
+    assert spark.read.parquet(f"{base}/clean").count() == len(rows) and spark.read.parquet(f"{base}/returns").count() == 3
