@@ -1,10 +1,7 @@
 """Rendering of the five report sections into cells, HTML tables and a report body.
 
-Rendering is the last step and works on the ranked tables of
-``operators.reports``. Rows are turned into HTML with built-in string
-expressions; each portfolio-week's pieces are then gathered with one
-grouped aggregate and ordered by an explicit (section, rank) key, so no
-row order is relied on and nothing passes through the Spark driver.
+Rendering is the last step. Each portfolio-week's distinct holdings are gathered once, as display
+text in return order, and every section is built from that array: the holdings are read and shuffled once, whatever is shown.
 """
 
 from __future__ import annotations
@@ -12,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folioweek.config import REPORT_SUBJECT, as_date
+from folioweek.config import DEFAULT_BENCHMARKS, REPORT_SUBJECT, as_date
 from folioweek.functions import (
+    dividend_yield_pct,
     format_brl,
     format_pct,
     html_escape,
     iso_date,
     return_colour,
 )
+from folioweek.operators.reports import weighted_return, with_comparison
 
 K = ("portfolio_id", "week_start")
 
@@ -31,56 +30,70 @@ SECTIONS = (
     ("bottom", "Maiores baixas da semana", ("Código de Negociação", "Tipo", "Retorno")),
     ("holdings", "Retornos Carteira", ("Código de Negociação", "Tipo", "Preço", "Retorno")),
 )
-SECTION_POSITION = {name: i + 1 for i, (name, _, _) in enumerate(SECTIONS)}
 
 
 def _cell(text: Column, colour: Column | None = None) -> Column:
     return F.struct(text.alias("text"), (colour if colour is not None else F.lit(None).cast("string")).alias("colour"))
 
 
-def section_rows(dividends: DataFrame, summary: DataFrame, movers: DataFrame, holdings: DataFrame) -> DataFrame:
-    """All section rows as (K, section, rank, cells), cells an ordered array of (text, colour)."""
-    div = dividends.select(
-        *K,
-        F.lit("dividends").alias("section"),
-        "rank",
-        F.array(
-            _cell(F.col("ticker")),
-            _cell(F.col("asset_type")),
-            _cell(format_brl("dividend", 8)),
-            _cell(format_pct("dividend_yield_pct")),
-        ).alias("cells"),
-    )
-    summ = summary.select(
-        *K,
-        F.lit("summary").alias("section"),
-        "rank",
-        F.array(_cell(F.col("label")), _cell(format_pct("return_pct"), return_colour("return_pct"))).alias(
-            "cells"
-        ),
+def report_contents(
+    groups: DataFrame, index_returns: DataFrame, benchmarks=DEFAULT_BENCHMARKS, require_all_benchmarks: bool = False
+) -> DataFrame:
+    """What each portfolio-week's report shows, from ``holding_groups``.
+
+    ``holdings`` has the display text of every distinct holding in return order, ``comparison`` the
+    portfolio's own return and the benchmarks', best first.
+    """
+    holding = F.struct(
+        (-F.col("return_pct")).alias("order"),
+        "ticker",
+        "asset_type",
+        format_pct("return_pct").alias("return"),
+        return_colour("return_pct").alias("colour"),
+        format_brl("close", 2).alias("price"),
+        F.when(F.col("dividend") > 0, format_brl("dividend", 8)).alias("dividend"),
+        format_pct(dividend_yield_pct()).alias("dividend_yield"),
     )
-    mov = movers.select(
-        *K,
-        F.col("side").alias("section"),
-        "rank",
-        F.array(
-            _cell(F.col("ticker")),
-            _cell(F.col("asset_type")),
-            _cell(format_pct("return_pct"), return_colour("return_pct")),
-        ).alias("cells"),
+    reports = groups.groupBy(*K).agg(
+        weighted_return().alias("return_pct"), F.sort_array(F.collect_list(holding)).alias("holdings")
     )
-    hold = holdings.select(
-        *K,
-        F.lit("holdings").alias("section"),
-        "rank",
-        F.array(
-            _cell(F.col("ticker")),
-            _cell(F.col("asset_type")),
-            _cell(format_brl("close", 2)),
-            _cell(format_pct("return_pct"), return_colour("return_pct")),
-        ).alias("cells"),
+    compared = with_comparison(reports, index_returns, benchmarks, require_all_benchmarks)
+    return compared.select(*K, "holdings", "comparison")
+
+
+def _section_cells(movers: int = 3) -> dict:
+    """Per section, its rows in order as arrays of cells, from the columns of ``report_contents``."""
+    holdings = F.col("holdings")
+
+    def holding(*amounts: str):
+        return lambda h: F.array(_cell(h["ticker"]), _cell(h["asset_type"]), *(_cell(h[a]) for a in amounts))
+
+    def returned(*amounts: str):
+        return lambda h: F.array(
+            _cell(h["ticker"]), _cell(h["asset_type"]), *(_cell(h[a]) for a in amounts), _cell(h["return"], h["colour"])
+        )
+
+    return {
+        "dividends": F.transform(
+            F.filter(holdings, lambda h: h["dividend"].isNotNull()), holding("dividend", "dividend_yield")
+        ),
+        "summary": F.transform(
+            "comparison", lambda r: F.array(_cell(r["label"]), _cell(format_pct(r["return_pct"]), return_colour(r["return_pct"])))
+        ),
+        "top": F.transform(F.slice(holdings, 1, movers), returned()),
+        "bottom": F.transform(F.slice(F.reverse(holdings), 1, movers), returned()),
+        "holdings": F.transform(holdings, returned("price")),
+    }
+
+
+def section_rows(contents: DataFrame) -> DataFrame:
+    """All section rows as (K, section, rank, cells), cells an ordered array of (text, colour)."""
+    sections = F.array(*(F.struct(F.lit(n).alias("section"), c.alias("rows")) for n, c in _section_cells().items()))
+    return (
+        contents.select(*K, F.inline(sections))
+        .select(*K, "section", F.posexplode("rows").alias("at", "cells"))
+        .select(*K, "section", (F.col("at") + 1).alias("rank"), "cells")
     )
-    return div.unionByName(summ).unionByName(mov).unionByName(hold)
 
 
 def rendered_cells(rows: DataFrame) -> DataFrame:
@@ -114,64 +127,33 @@ def _escape_text(s: str) -> str:
     return s.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
 
 
-def html_table(title: str, headers) -> tuple:
-    """(opening, closing) HTML of a titled table with its header cells, rows going between."""
-    return _section_open(title, headers), _SECTION_CLOSE
-
-
-def _section_open(title: str, headers) -> str:
-    esc = _escape_text
-    ths = "".join(f"<th>{esc(h)}</th>" for h in headers)
-    return f"<h2>{esc(title)}</h2>\n<table>\n<thead><tr>{ths}</tr></thead>\n<tbody>"
+def concat_rows(pieces: Column) -> Column:
+    """An array of HTML pieces one under another, in its order."""
+    return F.array_join(pieces, "\n")
 
 
-_SECTION_CLOSE = "</tbody>\n</table>"
+def html_table(title: str, headers, rows: Column) -> Column:
+    """A titled table of an array of ``rows`` (arrays of cells); without rows, its header remains."""
+    ths = "".join(f"<th>{_escape_text(h)}</th>" for h in headers)
+    opening = f"<h2>{_escape_text(title)}</h2>\n<table>\n<thead><tr>{ths}</tr></thead>\n<tbody>"
+    return concat_rows(F.concat(F.array(F.lit(opening)), F.transform(rows, html_row), F.array(F.lit("</tbody>\n</table>"))))
 
 
-def _section_frames(keys: DataFrame) -> DataFrame:
-    """(K, section, position, open_html) for every key and section; empty sections keep their header."""
-    spec = F.array(
-        *[
-            F.struct(F.lit(name).alias("section"), F.lit(i + 1).alias("position"), F.lit(html_table(t, h)[0]).alias("open_html"))
-            for i, (name, t, h) in enumerate(SECTIONS)
-        ]
-    )
-    return keys.select(*K, F.inline(spec))
+def _section_tables() -> list:
+    cells = _section_cells()
+    return [html_table(title, headers, cells[name]) for name, title, headers in SECTIONS]
 
 
-def _pieces(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """HTML pieces (K, section, position, ordinal, html): section opening, rows by rank, closing."""
-    pos = F.create_map(*[x for n, p in SECTION_POSITION.items() for x in (F.lit(n), F.lit(p))])
-    body_rows = rows.select(
-        *K, "section", pos[F.col("section")].alias("position"), F.col("rank").cast("long").alias("ordinal"),
-        html_row(F.col("cells")).alias("html"),
-    )
-    frames = _section_frames(keys)
-    opens = frames.select(*K, "section", "position", F.lit(0).cast("long").alias("ordinal"), F.col("open_html").alias("html"))
-    closes = frames.select(
-        *K, "section", "position", F.lit(2**62).cast("long").alias("ordinal"), F.lit(_SECTION_CLOSE).alias("html")
+def report_sections_html(contents: DataFrame) -> DataFrame:
+    """One HTML table per portfolio-week and section: title, header cells, then rows in rank order."""
+    tables = zip(SECTIONS, _section_tables(), strict=True)
+    sections = F.array(
+        *(
+            F.struct(F.lit(name).alias("section"), F.lit(i).alias("position"), table.alias("html"))
+            for i, ((name, _, _), table) in enumerate(tables, 1)
+        )
     )
-    return opens.unionByName(body_rows).unionByName(closes)
-
-
-def _joined(ordinals: list) -> Column:
-    parts = F.sort_array(F.collect_list(F.struct(*ordinals, F.col("html"))))
-    return F.array_join(F.transform(parts, lambda p: p["html"]), "\n")
-
-
-def concat_rows(df: DataFrame, keys, order, html: str = "html", name: str = "html") -> DataFrame:
-    """One row per ``keys`` with the ``html`` pieces joined by newlines in ``order``.
-
-    A grouped aggregate: each group's pieces are collected, sorted by the
-    explicit order columns and joined; a group is one report's content.
-    """
-    pieces = df if html == "html" else df.withColumnRenamed(html, "html")
-    return pieces.groupBy(*keys).agg(_joined([F.col(c) for c in order]).alias(name))
-
-
-def report_sections_html(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """One HTML table per key and section: title, header cells, then rows in rank order."""
-    return concat_rows(_pieces(rows, keys.select(*K).distinct()), [*K, "section", "position"], ["ordinal"])
+    return contents.select(*K, F.inline(sections))
 
 
 def report_dates(start, end) -> Column:
@@ -187,22 +169,17 @@ def report_heading(start, end) -> Column:
     return F.concat(F.lit("<h1>"), report_dates(start, end), F.lit("</h1>"))
 
 
-def weekly_report_body(rows: DataFrame, keys: DataFrame, start, end, style: str = "") -> DataFrame:
-    """The whole HTML report per portfolio-week: heading, then the five sections in order.
-
-    All pieces of a key are gathered by a single grouped aggregate; its size
-    is that of one report.
-    """
-    keys = keys.select(*K).distinct()
-    heading = keys.select(
-        *K, F.lit("").alias("section"), F.lit(0).alias("position"), F.lit(0).cast("long").alias("ordinal"),
-        report_heading(start, end).alias("html"),
-    )
-    pieces = heading.unionByName(_pieces(rows, keys))
+def report_html(start, end, style: str = "") -> Column:
+    """A whole report from the columns of ``report_contents``: heading, then the five sections in order."""
     style_tag = f"<style>\n{style}\n</style>\n" if style else ""
     head = (
         '<!DOCTYPE html>\n<html lang="pt-BR">\n<head>\n<meta charset="utf-8">\n'
         f"<title>{REPORT_SUBJECT}</title>\n{style_tag}</head>\n<body>\n"
     )
-    content = concat_rows(pieces, list(K), ["position", "ordinal"], name="content")
-    return content.select(*K, F.concat(F.lit(head), F.col("content"), F.lit("\n</body>\n</html>\n")).alias("body"))
+    content = concat_rows(F.array(report_heading(start, end), *_section_tables()))
+    return F.concat(F.lit(head), content, F.lit("\n</body>\n</html>\n"))
+
+
+def weekly_report_body(contents: DataFrame, start, end, style: str = "") -> DataFrame:
+    """The HTML report of each portfolio-week."""
+    return contents.select(*K, report_html(start, end, style).alias("body"))

@@ -9,7 +9,7 @@ ever holds a portfolio-week's distinct holdings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioweek.config import DEFAULT_BENCHMARKS, PORTFOLIO_LABEL
@@ -34,9 +34,7 @@ def holding_groups(holdings: DataFrame) -> DataFrame:
 
     Within a week a ticker has one bar, so close, return and dividend are the
     same on all its lots; the group carries the summed closing value and
-    value times return of its lots. Every report section and the portfolio
-    return derive from this one aggregate: its grouping keys cannot be pruned,
-    so all branches share one plan and Spark computes (and shuffles) it once.
+    value times return of its lots. The rendered report derives from this one aggregate.
     Repeated lots are combined map-side before the shuffle.
     """
     v = F.col("quantity") * F.col("close")
@@ -45,65 +43,18 @@ def holding_groups(holdings: DataFrame) -> DataFrame:
     )
 
 
-def group_return(groups: DataFrame) -> DataFrame:
-    """Value-weighted return per portfolio-week from ``holding_groups``."""
-    return groups.groupBy(*K).agg(
-        F.try_divide(F.sum("value_return"), F.sum("value")).alias("return_pct")
-    )
-
-
-def ranked_groups(groups: DataFrame) -> DataFrame:
-    """``holding_groups`` with every rank the holding sections need, from one window pass.
-
-    Within a portfolio-week the groups are distinct by (ticker, asset type),
-    so the holdings order is total and:
-
-    * ``rank`` numbers the holdings in return order;
-    * ``n - rank + 1`` is the position in the exact reverse order (worst first);
-    * ``dividend_rank`` numbers the paying holdings in return order.
-
-    All three use one partitioning and one ordering, so Spark computes them in
-    a single shuffle, sort and window operator.
-    """
-    w = Window.partitionBy(*K).orderBy(*holding_order())
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pays = F.when(F.col("dividend") > 0, F.lit(1)).otherwise(F.lit(0))
-    return groups.select(
-        "*",
-        F.row_number().over(w).alias("rank"),
-        F.sum(pays).over(running).cast("int").alias("dividend_rank"),
-        F.count(F.lit(1)).over(whole).cast("int").alias("n"),
-    )
-
-
-def sections_from_ranked(ranked: DataFrame, n: int = 3) -> tuple:
-    """(dividends, movers, holdings) tables from ``ranked_groups``, without further shuffles."""
-    dividends = ranked.where(F.col("dividend") > 0).select(
-        *K,
-        F.col("dividend_rank").alias("rank"),
-        "ticker",
-        "asset_type",
-        "dividend",
-        dividend_yield_pct().alias("dividend_yield_pct"),
-    )
-    cols = ["ticker", "asset_type", "return_pct"]
-    top = ranked.where(F.col("rank") <= n).select(*K, F.lit("top").alias("side"), "rank", *cols)
-    bottom_rank = (F.col("n") - F.col("rank") + 1).cast("int")
-    bottom = ranked.where(bottom_rank <= n).select(*K, F.lit("bottom").alias("side"), bottom_rank.alias("rank"), *cols)
-    holdings = ranked.select(*K, "rank", "ticker", "asset_type", "close", "return_pct")
-    return dividends, top.unionByName(bottom), holdings
+def weighted_return() -> Column:
+    """Value-weighted return of the ``holding_groups`` that are aggregated."""
+    return F.try_divide(F.sum("value_return"), F.sum("value"))
 
 
 def _collapse(df: DataFrame, values, by: str) -> DataFrame:
     """Distinct holdings; ``by='values'`` collapses equal values to the smallest ticker."""
-    if by == "grouped":
-        return df.select(*K, "ticker", *values)
     if by == "ticker":
         return df.select(*K, "ticker", *values).distinct()
     if by == "values":
         return df.groupBy(*K, *values).agg(F.min("ticker").alias("ticker"))
-    raise ValueError(f"by must be 'ticker', 'values' or 'grouped', not {by!r}")
+    raise ValueError(f"by must be 'ticker' or 'values', not {by!r}")
 
 
 def _ranked(df: DataFrame, order, keys=K) -> DataFrame:
@@ -111,10 +62,7 @@ def _ranked(df: DataFrame, order, keys=K) -> DataFrame:
 
 
 def dividend_report(holdings: DataFrame, by: str = "ticker") -> DataFrame:
-    """Held symbols that went ex-dividend, with the week's yield, in return order.
-
-    ``by='grouped'`` takes rows of ``holding_groups``, already distinct.
-    """
+    """Held symbols that went ex-dividend, with the week's yield, in return order."""
     rows = _collapse(holdings.where(F.col("dividend") > 0), ["asset_type", "dividend", "close", "return_pct"], by)
     return _ranked(rows, holding_order()).select(
         *K, "rank", "ticker", "asset_type", "dividend", dividend_yield_pct().alias("dividend_yield_pct")
@@ -157,11 +105,38 @@ def holdings_report(holdings: DataFrame, by: str = "ticker") -> DataFrame:
     return rank_holdings(rows).select(*K, "rank", "ticker", "asset_type", "close", "return_pct")
 
 
-_ROW_TYPE = "array<struct<label:string,return_pct:double>>"
+_COMPARISON = "array<struct<unknown:boolean,order:double,label:string,return_pct:double>>"
+
+
+def _compared(label: Column) -> Column:
+    """An entry that sorts by return, best first and NULLs last, then by label."""
+    returned = F.col("return_pct")
+    return F.struct(
+        returned.isNull().alias("unknown"), (-returned).alias("order"), label.alias("label"), returned.alias("return_pct")
+    )
+
 
+def with_comparison(
+    returns: DataFrame, index_returns: DataFrame, benchmarks=DEFAULT_BENCHMARKS, require_all_benchmarks: bool = False
+) -> DataFrame:
+    """Adds ``comparison`` to portfolio-weeks: their own return and each benchmark's, best first.
 
-def _labelled(label, ret):
-    return F.struct(label.cast("string").alias("label"), ret.cast("double").alias("return_pct"))
+    The benchmark returns of a week are gathered into one small array (at most
+    one entry per benchmark, a size set by the parameters) and broadcast, so the portfolio-weeks
+    are read once and not shuffled. With ``require_all_benchmarks`` the comparison is empty in a week in
+    which some benchmark has no return.
+    """
+    per_week = index_returns.groupBy("week_start").agg(
+        F.collect_list(_compared(F.col("label"))).cast(_COMPARISON).alias("indices"),
+        F.count_distinct("label").alias("n_indices"),
+    )
+    own = F.array(_compared(F.lit(PORTFOLIO_LABEL))).cast(_COMPARISON)
+    none = F.array().cast(_COMPARISON)
+    comparison = F.sort_array(F.concat(own, F.coalesce("indices", none)))
+    if require_all_benchmarks:
+        comparison = F.when(F.col("n_indices") == len(set(benchmarks)), comparison).otherwise(none)
+    joined = returns.join(F.broadcast(per_week), "week_start", "left")
+    return joined.withColumn("comparison", comparison).drop("indices", "n_indices")
 
 
 def benchmark_report(
@@ -172,27 +147,12 @@ def benchmark_report(
 ) -> DataFrame:
     """The portfolio's own row and each benchmark's row per portfolio-week, ranked by return.
 
-    The benchmark rows of a week are gathered into one small array (at most
-    one entry per benchmark, a size set by the parameters) and broadcast to
-    the portfolio-weeks, so the portfolio returns are read once and each
-    portfolio-week expands to its own rows without a shuffle of their own.
-    With ``require_all_benchmarks`` a week in which some benchmark has no
-    return has no rows at all.
+    With ``require_all_benchmarks`` a week in which some benchmark has no return has no rows at all.
     """
-    per_week = index_returns.groupBy("week_start").agg(
-        F.collect_list(_labelled(F.col("label"), F.col("return_pct"))).alias("idx"),
-        F.count_distinct("label").alias("n_idx"),
+    compared = with_comparison(portfolio_returns, index_returns, benchmarks, require_all_benchmarks)
+    return compared.select(*K, F.posexplode("comparison").alias("at", "r")).select(
+        *K, "r.label", "r.return_pct", (F.col("at") + 1).alias("rank")
     )
-    how = "left"
-    if require_all_benchmarks:
-        per_week = per_week.where(F.col("n_idx") == len(set(benchmarks)))
-        how = "inner"
-    joined = portfolio_returns.join(F.broadcast(per_week), "week_start", how)
-    own = F.array(_labelled(F.lit(PORTFOLIO_LABEL), F.col("return_pct")))
-    others = F.coalesce(F.col("idx"), F.array().cast(_ROW_TYPE))
-    rows = joined.select(*K, F.explode(F.concat(own, others)).alias("r")).select(*K, "r.label", "r.return_pct")
-    order = (F.col("return_pct").desc_nulls_last(), F.col("label").asc())
-    return _ranked(rows, order).select(*K, "label", "return_pct", "rank")
 
 
 def top_movers_universe(priced: DataFrame, n: int = 3) -> DataFrame:

@@ -40,8 +40,8 @@ def report_corrections(
     cutoff = F.lit(as_datetime(received_after).isoformat(sep=" ")).cast("timestamp_ntz")
     weeks = touched_weeks(quotes.where(F.col("received_at") > cutoff), start, end)
     quotes = quotes.where(weeks_filter(weeks))
-    earlier = WeeklyReport(positions, quotes.where(F.col("received_at") <= cutoff), start, end).materialized()
-    current = WeeklyReport(positions, quotes, start, end).materialized()
+    earlier = WeeklyReport(positions, quotes.where(F.col("received_at") <= cutoff), start, end)
+    current = WeeklyReport(positions, quotes, start, end)
     return changed_reports(earlier.rows, current.rows).join(recipient_addresses(recipients), "portfolio_id").select(
         *K, "recipient", "change"
     )

@@ -20,6 +20,7 @@ from folioweek.operators import portfolio as P
 from folioweek.operators import render as R
 from folioweek.operators import repair
 from folioweek.operators import reports as RP
+from folioweek.plans.outbox import addressed
 from folioweek.plans.outbox import build_outbox as _build_outbox
 from folioweek.plans.report import WeeklyReport
 from folioweek.sources import quotes as Q
@@ -251,15 +252,15 @@ def holdings_report_by_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rendered_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder).materialized().cells()
+    return _report(spark, folder).cells()
 
 
 def report_sections_html(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder).materialized().sections_html()
+    return _report(spark, folder).sections_html()
 
 
 def weekly_report_body(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder).materialized().body()
+    return _report(spark, folder).body()
 
 
 # Delivery ----------------------------------------------------------------------
@@ -274,7 +275,8 @@ def undeliverable_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_outbox(spark: SparkSession, folder: str) -> DataFrame:
-    return _build_outbox(_report(spark, folder).materialized().body(), _recipients(spark, folder), DEFAULT_SENDER)
+    contents = addressed(_report(spark, folder).contents, _recipients(spark, folder))
+    return _build_outbox(contents, DEFAULT_START, DEFAULT_END, DEFAULT_SENDER)
 
 
 # Workbooks ---------------------------------------------------------------------

@@ -28,12 +28,11 @@ from folioweek.config import (
 )
 from folioweek.functions import report_window, week_start_of
 from folioweek.operators import bars as B
-from folioweek.plans.outbox import build_outbox, write_outbox, write_weeks
+from folioweek.plans.outbox import addressed, build_outbox, write_outbox, write_weeks
 from folioweek.plans.report import WeeklyReport
 from folioweek.sources import quotes as Q
 from folioweek.sources import tables as T
 from folioweek.sources import workbooks as W
-from folioweek.sources.recipients import recipient_addresses
 
 
 def mondays(start, end) -> list:
@@ -64,18 +63,15 @@ def write_report(
 ) -> list:
     """Render ``report`` and replace the outbox partitions of ``weeks``; return ``weeks``.
 
-    The report's shared inputs are written once (see
-    ``WeeklyReport.materialized``); the weeks that end up with messages are
-    read from them (one small row per week) to know which partitions must be
-    emptied.
+    The addressed contents are written once: the weeks that end up with messages are
+    read from them (one small row per week), to know which partitions must be
+    emptied, and then the messages are rendered.
     """
-    r = report.materialized()
-    addresses = recipient_addresses(recipients).select("portfolio_id").distinct()
-    with_rows = [
-        row[0]
-        for row in r.keys.join(addresses, "portfolio_id", "left_semi").select("week_start").distinct().collect()
-    ]
-    outbox = build_outbox(r.body(style), recipients, sender)
+    if report.complete == "portfolio":
+        report = report.with_written_bars()
+    contents = materialize(addressed(report.contents, recipients), "report-contents")
+    with_rows = [row[0] for row in contents.select("week_start").distinct().collect()]
+    outbox = build_outbox(contents, report.start, report.end, sender, style)
     write_outbox(spark, outbox, outbox_path, weeks, with_rows)
     return list(weeks)
 

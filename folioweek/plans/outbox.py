@@ -16,21 +16,30 @@ from pyspark.sql import functions as F
 
 from folioweek import schemas
 from folioweek.config import DEFAULT_SENDER, REPORT_CONTENT_TYPE, REPORT_SUBJECT
+from folioweek.operators.render import report_html
 from folioweek.sources.recipients import recipient_addresses
 
 OUTBOX_COLUMNS = [f.name for f in schemas.OUTBOX.fields]
 
 
-def build_outbox(bodies: DataFrame, recipients: DataFrame, sender: str = DEFAULT_SENDER) -> DataFrame:
-    """One message per report key and cleaned address of its portfolio."""
-    return bodies.join(recipient_addresses(recipients), "portfolio_id").select(
+def addressed(contents: DataFrame, recipients: DataFrame) -> DataFrame:
+    """The contents of reports (``WeeklyReport.contents``) once per cleaned address of their portfolio.
+
+    Addressing comes before rendering: what is joined is compact, and reports that nobody receives are never rendered.
+    """
+    return contents.join(recipient_addresses(recipients), "portfolio_id")
+
+
+def build_outbox(contents: DataFrame, start, end, sender: str = DEFAULT_SENDER, style: str = "") -> DataFrame:
+    """One message per row of ``addressed``."""
+    return contents.select(
         "portfolio_id",
         "week_start",
         F.lit(sender).alias("sender"),
         "recipient",
         F.lit(REPORT_SUBJECT).alias("subject"),
         F.lit(REPORT_CONTENT_TYPE).alias("content_type"),
-        "body",
+        report_html(start, end, style).alias("body"),
     )
 
 

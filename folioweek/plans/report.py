@@ -41,7 +41,6 @@ class WeeklyReport:
     deduplicated: bool = False
 
     def __post_init__(self):
-        self._materialized = False
         if self.complete not in ("symbol", "portfolio"):
             raise ValueError("complete must be 'symbol' or 'portfolio'")
 
@@ -84,80 +83,45 @@ class WeeklyReport:
             return H.all_or_nothing(self.symbol_holdings, self.complete_weeks)
         return self.symbol_holdings
 
-    def materialized(self) -> "WeeklyReport":
-        """The same report with its shared inputs written once to the shared checkpoint folder.
-
-        All five sections, the message keys and the portfolio's own return
-        read the ranked per-holding groups; the summary also reads the index
-        returns. Writing both once as tables below ``spark.checkpoint.dir``
-        computes the quote aggregation and the positions join once for every
-        branch, and cuts their lineage so a lost executor does not recompute
-        them.
-        """
-        other = WeeklyReport(
-            self.positions, self.quotes, self.start, self.end, self.benchmarks, self.complete,
-            self.restrict_to_held, self.deduplicated,
-        )
-        other.__dict__["ranked"] = materialize(self.ranked, "report-holdings")
-        other._materialized = True
-        other.__dict__["index_returns"] = materialize(self.index_returns, "index-returns")
-        return other
-
-    @cached_property
-    def groups(self) -> DataFrame:
-        return RP.holding_groups(self.holdings)
-
-    @cached_property
-    def ranked(self) -> DataFrame:
-        return RP.ranked_groups(self.groups)
-
     @cached_property
     def keys(self) -> DataFrame:
-        return self.ranked.where("rank = 1").select("portfolio_id", "week_start")
+        return self.holdings.select("portfolio_id", "week_start").distinct()
 
     @cached_property
     def portfolio_returns(self) -> DataFrame:
         return P.portfolio_return(self.holdings)
 
-    @cached_property
-    def report_returns(self) -> DataFrame:
-        """Portfolio returns as the report shows them, from the shared groups."""
-        # Once materialised, the ranked table is the cheapest source; otherwise
-        # the plain aggregate avoids computing ranks only to drop them.
-        source = self.ranked if self._materialized else self.groups
-        return RP.group_return(source)
-
     @cached_property
     def summary(self) -> DataFrame:
-        return RP.benchmark_report(
-            self.report_returns,
-            self.index_returns,
-            self.benchmarks,
-            require_all_benchmarks=self.complete == "portfolio",
-        )
+        return RP.benchmark_report(self.portfolio_returns, self.index_returns, self.benchmarks, self.complete == "portfolio")
 
     @cached_property
     def dividends(self) -> DataFrame:
-        return RP.sections_from_ranked(self.ranked)[0]
+        return RP.dividend_report(self.holdings)
 
     @cached_property
     def movers(self) -> DataFrame:
-        return RP.sections_from_ranked(self.ranked)[1]
+        return RP.movers_report(self.holdings)
 
     @cached_property
     def holdings_table(self) -> DataFrame:
-        return RP.sections_from_ranked(self.ranked)[2]
+        return RP.holdings_report(self.holdings)
+
+    @cached_property
+    def contents(self) -> DataFrame:
+        """What each report shows, one row per portfolio-week; everything rendered derives from it."""
+        groups = RP.holding_groups(self.holdings)
+        return R.report_contents(groups, self.index_returns, self.benchmarks, self.complete == "portfolio")
 
     @cached_property
     def rows(self) -> DataFrame:
-        return R.section_rows(self.dividends, self.summary, self.movers, self.holdings_table)
+        return R.section_rows(self.contents)
 
     def cells(self) -> DataFrame:
         return R.rendered_cells(self.rows)
 
     def sections_html(self) -> DataFrame:
-        return R.report_sections_html(self.rows, self.keys)
+        return R.report_sections_html(self.contents)
 
     def body(self, style: str = "") -> DataFrame:
-        return R.weekly_report_body(self.rows, self.keys, self.start, self.end, style)
-
+        return R.weekly_report_body(self.contents, self.start, self.end, style)
