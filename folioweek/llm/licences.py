@@ -63,31 +63,41 @@ RULES = (
     ("all rights reserved", ("reserved",)),
 )
 
-# Sentences end at a semicolon, colon or full stop before white space, and at an empty line or a comment's line start.
-_ENDS = r"(?<=[.;:!?])\s+|\n\s*\n"
+# A sentence starts and ends at a line break, or after a semicolon, colon or full stop with white space behind it.
+_ENDS = r"(?<=[.;:!?])\s+|\R"
 
 
-def _normal(sentence: Column) -> Column:
-    """Letters and digits in lower case, with one space between words."""
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+def _normal(text: Column) -> Column:
+    """Letters and digits in lower case, with one space between words, or a line feed where a sentence may end."""
+    text = F.regexp_replace(F.lower(F.regexp_replace(text, _ENDS, "\n")), r"[^a-z0-9\n]+", " ")
+    return F.concat(F.lit("\n"), F.regexp_replace(text, r"^ | $| ?\n[ \n]*", "\n"), F.lit("\n"))
+
+
+def _words(text: Column) -> Column:
+    """A normalised text's words, with one space between them."""
+    return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 
 def find_licences(docs: DataFrame, sentences: dict[str, str] | None = None, rules: tuple | None = None) -> DataFrame:
     """Each document with its licence sentences (``sentence_ids``, in order) and the ``licences`` they state.
 
-    ``sentences`` and ``rules`` are fixed lists of the licences known. Other sentences may
+    ``sentences`` and ``rules`` are fixed lists of the licences known. A sentence is found whole, on a line of its own,
+    wrapped over several or among others on one, whatever punctuation it has inside. Other sentences may
     stand between those of a rule. A document without any, an empty or a NULL text has two empty arrays; each
     licence is named once, in the order of the rules; repeated rows are scanned each.
     """
     sentences, rules = SENTENCES if sentences is None else sentences, RULES if rules is None else rules
     spark = docs.sparkSession
     # the known sentences are normalised by the same expression, on the driver's side of the plan
-    known = spark.createDataFrame(list(sentences.items()), "id string, sentence string").select("id", _normal(F.col("sentence")).alias("normal"))
+    known = spark.createDataFrame(list(sentences.items()), "id string, sentence string").select("id", _words(_normal(F.col("sentence"))).alias("normal"))
     by_text = {}
     for r in known.orderBy("id").collect():
         by_text.setdefault(r["normal"], r["id"])
     identifiers = F.create_map(*(F.lit(x) for pair in by_text.items() for x in pair))
-    found = F.transform(F.split(F.coalesce("text", F.lit("")), _ENDS), lambda s: F.try_element_at(identifiers, _normal(s)))
+    # the longest first: a sentence may start like a shorter one
+    any_known = "|".join(s.replace(" ", r"\s") for s in sorted(by_text, key=len, reverse=True))
+    texts = F.regexp_extract_all(_normal(F.coalesce("text", F.lit(""))), F.lit(rf"(?<=\n)(?:{any_known})(?=\n)"), F.lit(0))
+    found = F.transform(texts, lambda s: F.try_element_at(identifiers, _words(s)))
     sequence = F.concat(F.lit(","), F.array_join("sentence_ids", ","), F.lit(","))
     stated = [F.when(sequence.rlike("".join(f",{s}(?=,).*" for s in ids)), F.lit(name)) for name, ids in rules]
     return docs.select(F.col("doc_id"), F.array_compact(found).alias("sentence_ids")).select(

@@ -270,6 +270,16 @@ def test_licences_are_read_from_sentences(spark, none):
     assert licences.find_licences(none).count() == 0
 
 
+def test_licence_lines_are_found_below_any_line(spark):
+    rows = [
+        (1, "| a | b |\n| 1 | 2 |\nReleased under the MIT License.\nmore", ["MIT"]),
+        (2, "A heading\r\n# Licensed under the Apache\r\n# License, Version 2.0.\r\n", ["Apache-2.0"]),
+        (3, "Not everything is released under the MIT License.", []),
+    ]
+    docs = spark.createDataFrame([(a, b) for a, b, _ in rows], "doc_id long, text string")
+    assert {r.doc_id: r.licences for r in licences.find_licences(docs).collect()} == {a: c for a, _, c in rows}
+
+
 def slow_simhash(text, k):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
     shingles = [" ".join(words[i : i + k]) for i in range(max(1, len(words) - k + 1))] if words else []
