@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import textwrap
 import zlib
 from math import floor
 
@@ -280,6 +281,15 @@ def test_licence_lines_are_found_below_any_line(spark):
     assert {r.doc_id: r.licences for r in licences.find_licences(docs).collect()} == {a: c for a, _, c in rows}
 
 
+def test_every_licence_rule_finds_its_notice(spark):
+    rows = [(k, " ".join(licences.SENTENCES[i] for i in ids)) for k, (_, ids) in enumerate(licences.RULES)]
+    rows += [(100 + k, "Title\n" + textwrap.fill(text, 40, initial_indent=" * ", subsequent_indent=" * ")) for k, text in rows]
+    got = {r.doc_id: r for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, (name, ids) in enumerate(licences.RULES):
+        for row in (got[k], got[100 + k]):
+            assert name in row.licences and row.sentence_ids == list(ids)
+
+
 def slow_simhash(text, k):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
     shingles = [" ".join(words[i : i + k]) for i in range(max(1, len(words) - k + 1))] if words else []
