@@ -98,14 +98,14 @@ def find_leaks(
     # an occurrence has no more windows than the item, which bounds what is gathered here
     keys = ["doc_id", "text_hash", "item_id", "item_windows"]
     occurrences = found.groupBy(*keys, "shift").agg(
-        F.count_distinct("item_at").alias("n"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
+        F.collect_set("item_at").alias("held"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
     )
     values = F.size(F.array_distinct("slots.theirs"))
     consistent = occurrences.where(F.size("slots") == values)
     changed = F.exists("slots", lambda w: w["theirs"] != w["ours"])
-    leaks = consistent.groupBy(*keys).agg(
-        F.least(F.lit(1.0), F.sum("n") / F.col("item_windows")).alias("coverage"), F.max(changed).alias("changed")
-    )
+    # a window that several occurrences hold counts once
+    held = F.size(F.array_distinct(F.flatten(F.collect_set(F.sort_array("held")))))
+    leaks = consistent.groupBy(*keys).agg((held / F.col("item_windows")).alias("coverage"), F.max(changed).alias("changed"))
     return leaks.where(F.col("coverage") >= min_coverage).select("doc_id", "text_hash", "item_id", "coverage", "changed")
 
 

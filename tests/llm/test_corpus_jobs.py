@@ -192,6 +192,16 @@ def test_benchmark_leaks_are_found_when_changed(spark, docs, none):
     assert decontamination.find_leaks(rows, items.where("false")).count() == 0
 
 
+def test_a_repeated_phrase_covers_its_windows_once(spark):
+    words = [a + b for a in "ba ce di fo gu ha je".split() for b in "kal lem min nor pus sat tev".split()][:47]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    rows = [(1, ". ".join([" ".join(words[:8])] * 12)), (2, " ".join(words[:20]) + " and " + " ".join(words[10:30]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.coverage for r in decontamination.find_leaks(docs, items, min_coverage=0.0).collect()}
+    assert got == {1: 1 / 40, 2: (13 + 10) / 40}
+    assert [r.doc_id for r in decontamination.remove_leaks(docs, items).collect()] == [1]
+
+
 def test_cuts_are_the_cheapest():
     rng = random.Random(4)
     for _ in range(40):
