@@ -46,9 +46,14 @@ def _placeholder(word: Column) -> Column:
     )
 
 
-def _windows(words: Column, size: int) -> Column:
-    """Hash of the template of each ``size`` words in a row."""
-    hashes = F.transform(words, lambda w: F.xxhash64(F.coalesce(_placeholder(w), w)))
+def _plain(words: Column) -> Column:
+    """Marked words without their marks."""
+    return F.transform(words, lambda w: F.translate(w, _NAME + _UNIT, ""))
+
+
+def _windows(words: Column, size: int | Column, exact: bool = False) -> Column:
+    """Hash of the template of each ``size`` words in a row, or of the words themselves."""
+    hashes = F.transform(words, lambda w: F.xxhash64(w if exact else F.coalesce(_placeholder(w), w)))
 
     def of(h: Column) -> Column:
         starts = F.when(F.size(h) >= size, F.sequence(F.lit(1), F.size(h) - size + 1))
@@ -61,14 +66,20 @@ def _windows(words: Column, size: int) -> Column:
 def benchmark_windows(items: DataFrame, size: int = WINDOW, literals: int = LITERALS) -> DataFrame:
     """The windows of each benchmark text, with their words and the number of windows of the text.
 
-    Texts shorter than a window have none and can't be found; nor do windows of placeholders only tell anything.
+    Windows of little but placeholders tell nothing. Texts that have no others, or are shorter than a window, have
+    ``exact`` windows of their words as they are; that of a short text is as long as the text.
     """
     words = items.where("item_id is not null").select("item_id", _marked_words(F.coalesce("text", F.lit(""))).alias("words"))
-    windows = words.select("item_id", "words", F.posexplode(_windows(F.col("words"), size)).alias("item_at", "window"))
-    own = F.slice("words", F.col("item_at") + 1, size)
-    windows = windows.select("item_id", "item_at", "window", own.alias("item_words")).where(
-        F.size(F.filter("item_words", lambda w: _placeholder(w).isNull())) >= literals
-    )
+
+    def cut(words: DataFrame, size: int | Column, exact: bool) -> DataFrame:
+        windows = words.select("item_id", "words", F.posexplode(_windows(F.col("words"), size, exact)).alias("item_at", "window"))
+        own = F.slice("words", F.col("item_at") + 1, size)
+        return windows.select("item_id", "item_at", "window", own.alias("item_words"), F.lit(exact).alias("exact"))
+
+    windows = cut(words, size, False).where(F.size(F.filter("item_words", lambda w: _placeholder(w).isNull())) >= literals)
+    others = words.where(F.col("words")[0] != "").join(windows.select("item_id").distinct(), "item_id", "left_anti")
+    others = others.select("item_id", _plain(F.col("words")).alias("words"))
+    windows = windows.union(cut(others, F.least(F.lit(size), F.size("words")), True))
     totals = windows.groupBy("item_id").agg(F.count("*").alias("item_windows"))
     return windows.join(totals, "item_id")
 
@@ -78,23 +89,35 @@ def find_leaks(
 ) -> DataFrame:
     """Documents that hold a benchmark text: one row for each document and item.
 
-    ``coverage`` is the share of the item's windows found, ``changed`` whether a number, name or unit differs.
+    ``coverage`` is the share of the item's windows found, ``changed`` whether a number, name or unit differs. Items of fewer
+    than ``size`` words, or of little but numbers, names and units, are found where the words are the same.
     ``text_hash`` tells rows of one ``doc_id`` apart (repeated rows are one). Empty and NULL texts hold nothing; a NULL
     ``doc_id`` is kept as such. Without items there are no rows.
     """
     known = benchmark_windows(items, size, literals)
-    if known.count() <= MAX_BROADCAST:
-        known = F.broadcast(known)
+    counts = known.groupBy("exact", F.size("item_words").alias("size")).agg(F.count("*").alias("n")).collect()
+    small = sum(c["n"] for c in counts) <= MAX_BROADCAST
     text = F.coalesce("text", F.lit(""))
     words = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), _marked_words(text).alias("words"))
-    found = words.select("doc_id", "text_hash", "words", F.posexplode(_windows(F.col("words"), size)).alias("at", "window"))
-    found = found.join(known, "window").select(
-        "doc_id", "text_hash", "item_id", "item_windows", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
-        F.filter(
-            F.arrays_zip(F.col("item_words").alias("theirs"), F.slice("words", F.col("at") + 1, size).alias("ours")),
-            lambda w: _placeholder(w["theirs"]).isNotNull(),
-        ).alias("slots"),
-    )
+
+    def matches(windows: DataFrame, exact: bool) -> DataFrame:
+        wanted = known.where(F.col("exact") == exact)
+        return windows.join(F.broadcast(wanted) if small else wanted, "window").select(
+            "doc_id", "text_hash", "item_id", "item_windows", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
+            F.filter(
+                F.arrays_zip(F.col("item_words").alias("theirs"), F.slice("words", F.col("at") + 1, F.size("item_words")).alias("ours")),
+                lambda w: _placeholder(w["theirs"]).isNotNull(),
+            ).alias("slots"),
+        )
+
+    found = matches(words.select("*", F.posexplode(_windows(F.col("words"), size)).alias("at", "window")), False)
+    if sizes := sorted(c["size"] for c in counts if c["exact"]):
+        plain = words.withColumn("words", _plain(F.col("words")))
+        each = [
+            F.transform(F.coalesce(_windows(F.col("words"), n, True), F.array().cast("array<long>")), lambda w, at: F.struct(at.alias("at"), w.alias("window")))
+            for n in sizes
+        ]
+        found = found.union(matches(plain.select("*", F.inline(F.flatten(F.array(*each)))), True))
     # an occurrence has no more windows than the item, which bounds what is gathered here
     keys = ["doc_id", "text_hash", "item_id", "item_windows"]
     occurrences = found.groupBy(*keys, "shift").agg(

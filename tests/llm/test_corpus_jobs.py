@@ -202,6 +202,18 @@ def test_a_repeated_phrase_covers_its_windows_once(spark):
     assert [r.doc_id for r in decontamination.remove_leaks(docs, items).collect()] == [1]
 
 
+def test_short_and_numeric_benchmark_texts_are_found_word_for_word(spark):
+    items = [(1, "What is the capital of France?"), (2, "12 + 7 - 3 * 5 + 81 - 4 * 9 + 6 = 71"), (3, "?!"), (4, "Name Oslo.")]
+    items = spark.createDataFrame(items, "item_id long, text string")
+    rows = [
+        (1, "They asked: what is the capital of France? Nobody knew."), (2, "What is the capital of Spain?"), (3, ""), (4, "Oslo"),
+        (5, "Solve 12 + 7 - 3 * 5 + 81 - 4 * 9 + 6 = 71 now"), (6, "Solve 13 + 8 - 4 * 6 + 82 - 5 * 7 + 9 = 72 now"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.item_id, r.coverage, r.changed) for r in decontamination.find_leaks(docs, items).collect()}
+    assert got == {(1, 1, 1.0, False), (5, 2, 1.0, False)}
+
+
 def test_cuts_are_the_cheapest():
     rng = random.Random(4)
     for _ in range(40):
