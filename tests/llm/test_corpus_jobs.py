@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from folioweek.llm import decontamination, fingerprints, licences, packing, repeats, sharding, simhash, token_archive, token_counts, toxicity
 from folioweek.llm.encoding import encoder, tokenizer_file
 
@@ -273,6 +274,14 @@ def test_archive_returns_every_document(docs, none, spark, tmp_path):
     assert token_archive.read_documents(spark, str(tmp_path / "b"), docs).count() == 0
 
 
+def test_cuts_keep_the_replacement_characters_of_the_source(spark):
+    passage = "".join(random.Random(3).choices("abcdefghij ", k=150))
+    rows = [(1, "é" + passage + "é"), (2, "a \ufffd b " + passage + "è c")]  # é and è share their first byte
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert got == {1: (rows[0][1], 152), 2: ("a \ufffd b  c", 8)}
+
+
 def test_perfect_hash_is_minimal():
     for n in (1, 2, 5, 1000, 5000):
         keys = np.random.default_rng(n).choice(1 << 40, n, replace=False).astype(np.uint64)
