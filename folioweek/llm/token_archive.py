@@ -47,6 +47,7 @@ PLACES = T.StructType(
         T.StructField("part", T.IntegerType()),
         T.StructField("offset", T.LongType()),
         T.StructField("n_tokens", T.LongType()),
+        T.StructField("parts", T.IntegerType()),
     ]
 )
 INDEX = T.StructType(
@@ -57,7 +58,7 @@ INDEX = T.StructType(
         T.StructField("places", T.BinaryType()),
     ]
 )
-_PLACE = np.dtype([("slice", "<i4"), ("part", "<i4"), ("offset", "<i8"), ("n_tokens", "<i8")])
+_PLACE = np.dtype([("slice", "<i4"), ("part", "<i4"), ("offset", "<i8"), ("n_tokens", "<i8"), ("parts", "<i4")])
 
 
 def _mixed(x: np.ndarray, seed) -> np.ndarray:
@@ -110,7 +111,7 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
 
 
 def _encode_shards(tokenizer: str, end_id: int):
-    """Rows sorted by slice and key, as shards; a key's documents stay in one."""
+    """Rows sorted by slice and key, as shards; a key's documents may go on in the next ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer)
@@ -127,7 +128,7 @@ def _encode_shards(tokenizer: str, end_id: int):
 
         for batch in batches:
             for slice_, key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if keys and (slice_ != at or held >= SHARD_BYTES and key != keys[-1]):
+                if keys and (slice_ != at or held >= SHARD_BYTES):
                     yield shard()
                     part, held = part + 1 if slice_ == at else 0, 0
                     keys, lengths, ids = [], [], []
@@ -150,25 +151,34 @@ def _ranges(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where each distinct key's documents lie, from the shards' directories."""
+    """Where each distinct key's documents lie in each shard, from the shards' directories."""
     for batch in batches:
         for row in batch.to_pylist():
             keys, starts, lengths = _ranges(row)
             first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             yield record_batch(
                 PLACES,
-                [keys[first], np.full(len(first), row["slice"]), np.full(len(first), row["part"]), starts[first], np.add.reduceat(lengths, first)],
+                [
+                    keys[first], np.full(len(first), row["slice"]), np.full(len(first), row["part"]), starts[first],
+                    np.add.reduceat(lengths, first), np.ones(len(first), np.int32),
+                ],
             )
 
 
 def _index_bucket(key: tuple, table: pa.Table) -> pa.Table:
-    keys = table["key"].to_numpy().view(np.uint64)
+    # a key's place is that in its first shard, with the tokens and the number of all its shards
+    table = table.sort_by([("key", "ascending"), ("part", "ascending")])
+    keys = table["key"].to_numpy()
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    columns = {n: table[n].to_numpy() for n in _PLACE.names}
+    columns = {n: np.add.reduceat(c, first) if n in ("n_tokens", "parts") else c[first] for n, c in columns.items()}
+    keys = keys[first].view(np.uint64)
     seeds = perfect_seeds(keys)
     slot = slots(keys, seeds, len(keys))
     marks, places = np.empty(len(keys), np.uint32), np.empty(len(keys), _PLACE)
     marks[slot] = fingerprints(keys)
     for name in _PLACE.names:
-        places[name][slot] = table[name].to_numpy()
+        places[name][slot] = columns[name]
     return pa.Table.from_batches([record_batch(INDEX, [[key[0].as_py()], [seeds.tobytes()], [marks.tobytes()], [places.tobytes()]])])
 
 
@@ -210,7 +220,7 @@ def _found(key: tuple, wanted: pa.Table, index: pa.Table) -> pa.Table:
     """Places of the wanted keys in one bucket of the index."""
     keys = wanted["key"].to_numpy()
     if index.num_rows == 0 or len(keys) == 0:
-        return pa.Table.from_batches([record_batch(PLACES, [[]] * 5)])
+        return pa.Table.from_batches([record_batch(PLACES, [[]] * len(PLACES))])
     row = index.to_pylist()[0]
     marks = np.frombuffer(row["fingerprints"], np.uint32)
     slot = slots(keys.view(np.uint64), np.frombuffer(row["seeds"], np.uint32), len(marks))
@@ -220,7 +230,9 @@ def _found(key: tuple, wanted: pa.Table, index: pa.Table) -> pa.Table:
 
 
 def lookup(spark: SparkSession, path: str, keys: DataFrame, key_col: str = "doc_id") -> DataFrame:
-    """Place of each distinct key that the archive holds: shard (``slice``, ``part``), first token and tokens.
+    """Place of each distinct key that the archive holds: shard (``slice``, ``part``), first token, tokens and ``parts``.
+
+    A key's documents may fill several shards: ``parts`` in a row, of which the place names the first.
 
     A key that it doesn't hold has no row (but for one in four billion, which another's fingerprint fits).
     """
@@ -249,7 +261,7 @@ DOCUMENT_IDS = T.StructType(
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ids of each document of a shard; ``place``: the first token of its key's documents."""
+    """The ids of each document of a shard; ``place``: the first token there of its key's documents."""
     for batch in batches:
         for k in range(batch.num_rows):
             row = batch.slice(k, 1).to_pylist()[0]
@@ -284,7 +296,11 @@ def read_documents(
         .join(slices, "slice")
         .select("slice", "part", (F.col("slice_start") + F.col("part_start")).alias("shard_start"))
     )
-    places = lookup(spark, path, keys, key_col).select("key", "slice", "part", F.col("offset").alias("place"))
+    places = lookup(spark, path, keys, key_col).select(
+        "key", "slice", F.col("part").alias("first"), "offset", F.explode(F.sequence("part", F.col("part") + F.col("parts") - 1)).alias("part")
+    )
+    # in later shards, a key's documents come first
+    places = places.select("key", "slice", "part", F.when(F.col("part") == F.col("first"), F.col("offset")).otherwise(0).alias("place"))
     return (
         shards.mapInArrow(_documents, DOCUMENT_IDS)
         .select("slice", "part", "place", "offset", "n_tokens", *(v.alias(k) for k, v in values.items()))

@@ -274,6 +274,21 @@ def test_archive_returns_every_document(docs, none, spark, tmp_path):
     assert token_archive.read_documents(spark, str(tmp_path / "b"), docs).count() == 0
 
 
+def test_archive_spreads_a_key_over_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_archive, "SHARD_BYTES", 100)
+    rows = [(k, f"text {k}") for k in range(20)] + [(i, f"copy {k} of many") for i in (7, None) for k in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    path, archive = tokenizer_file("word_bpe_49k.json"), str(tmp_path / "a")
+    token_archive.write_archive(docs, archive, path)
+    assert spark.read.parquet(f"{archive}/shards").agg(F.max(F.octet_length("ids"))).first()[0] < 200
+    library, start, expected = encoder(path).tokenizer, 0, []
+    for doc_id, text in in_order(docs):
+        ids = np.array([*library.encode(text, add_special_tokens=False).ids, 1], "<u4")
+        expected.append((start, doc_id, ids.tobytes()))
+        start += len(ids)
+    assert sorted((r.start, r.doc_id, bytes(r.ids)) for r in token_archive.read_documents(spark, archive, docs).collect()) == expected
+
+
 def test_cuts_keep_the_replacement_characters_of_the_source(spark):
     passage = "".join(random.Random(3).choices("abcdefghij ", k=150))
     rows = [(1, "é" + passage + "é"), (2, "a \ufffd b " + passage + "è c")]  # é and è share their first byte
