@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from folioweek.config import new_work_path
 from folioweek.llm import fingerprints as digests
-from folioweek.llm import decontamination, licences, packing, repeats, sharding, simhash, token_archive, token_counts
+from folioweek.llm import collocations, decontamination, licences, packing, repeats, sharding, simhash, token_archive, token_counts
 from folioweek.llm import toxicity as toxic
 from folioweek.llm.encoding import tokenizer_file
 
@@ -111,3 +111,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
             F.size(removed).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
         )
     )
+
+
+def collocations_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words belong together, for vocabularies and for finding boilerplate."""
+    return collocations.mine_phrases(_table(spark, folder, "documents"))
