@@ -34,8 +34,8 @@ from folioweek.llm.staging import stage
 
 # Words of a phrase, at most.
 LONGEST = 4
-# Words of text in a block.
-BLOCK = 1 << 21
+# Words of text that a task holds before it closes a block.
+BLOCK = 1 << 22
 # Suffixes that a task sorts, about. Words that occur more often than this may start phrases that are spread over several tasks.
 LOAD = 1 << 22
 # Numbers of frequent words fit into 32 bits.
@@ -77,7 +77,8 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Blocks of text per language: their words, how often each occurs, and the text as numbers of words from 1, pieces ended by 0."""
     numbers: dict[str, defaultdict] = {}
     texts: dict[str, list[np.ndarray]] = {}
-    task, made, held = TaskContext.get().partitionId(), count(), 0
+    sizes: dict[str, int] = defaultdict(int)
+    task, made = TaskContext.get().partitionId(), count()
 
     def block(lang: str) -> pa.RecordBatch:
         body = np.concatenate(texts.pop(lang))
@@ -96,10 +97,11 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 numbers[lang][_END]  # is number 0
             texts[lang].append(np.fromiter(map(numbers[lang].__getitem__, words), np.uint32, len(words)))
             texts[lang].append(np.zeros(1, np.uint32))
-            held += len(words) + 1
-            if held >= BLOCK:
-                yield from map(block, list(texts))
-                held = 0
+            sizes[lang] += len(words) + 1
+            if sum(sizes.values()) >= BLOCK:
+                largest = max(sizes, key=sizes.get)
+                del sizes[largest]
+                yield block(largest)
     yield from map(block, list(texts))
 
 
@@ -121,17 +123,20 @@ def _suffixes(body: np.ndarray, known: list[dict], buckets: int) -> tuple[np.nda
     third = ids[start + 2]
     lead = ids[start] << np.uint64(32) | ids[start + 1]
     rest = third << np.uint64(32) | np.where(third > 0, ids[start + 3], 0)
-    order = np.lexsort([rest, lead])
-    lead, rest, start = lead[order], rest[order], start[order]
+    # a phrase is at most as frequent as its rarest word
+    pair = np.minimum(heat[start], heat[start + 1])
+    triple = np.minimum(pair, np.maximum(heat[start + 2], 1))
+    by_lead, by_rest = _mix(lead), _mix(rest)
+    part = _mix(third) % pair << np.uint64(32) | by_rest % triple
+    to = _mix(by_lead + part) % np.uint64(buckets)
+    # by bucket, and within it so that equal suffixes lie together
+    order = np.argsort(to << np.uint64(40) | by_lead >> np.uint64(42) << np.uint64(18) | by_rest >> np.uint64(46))
+    lead, rest, to = lead[order], rest[order], to[order]
     first = np.flatnonzero(np.concatenate([[True], (lead[1:] != lead[:-1]) | (rest[1:] != rest[:-1])])[: len(lead)])
     out = np.zeros(len(first), SUFFIX)
     out["lead"], out["rest"], out["n"] = lead[first], rest[first], np.diff(np.append(first, len(lead)))
-    # a phrase is at most as frequent as its rarest word
-    pair = np.minimum(heat[start[first]], heat[start[first] + 1])
-    triple = np.minimum(pair, np.maximum(heat[start[first] + 2], 1))
-    out["spread"] = (pair > 1).astype(np.uint8) + (triple > 1)
-    part = _mix(out["rest"] >> np.uint64(32)) % pair << np.uint64(32) | _mix(out["rest"]) % triple
-    return out, (_mix(_mix(out["lead"]) + part) % np.uint64(buckets)).astype(np.int32)
+    out["spread"] = ((pair > 1).astype(np.uint8) + (triple > 1))[order[first]]
+    return out, to[first].astype(np.int32)
 
 
 def _send_suffixes(buckets: int):
@@ -141,8 +146,6 @@ def _send_suffixes(buckets: int):
                 rows, to = _suffixes(_rows(body.as_py(), np.dtype("u4")), known.as_py(), buckets)
                 if not len(rows):
                     continue
-                order = np.argsort(to, kind="stable")
-                rows, to = rows[order], to[order]
                 cuts = np.concatenate([[0], np.flatnonzero(to[1:] != to[:-1]) + 1, [len(to)]])
                 yield record_batch(SENT, [to[cuts[:-1]], [_planes(rows[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]])
 
@@ -158,9 +161,13 @@ def frequent_phrases(suffixes: np.ndarray, least: int) -> Iterator[tuple[tuple[i
     low = np.uint64(0xFFFFFFFF)
     keys = [suffixes["lead"], suffixes["rest"] >> np.uint64(32), suffixes["rest"] & low]
     n, spread = suffixes["n"].astype(np.int64), suffixes["spread"]
-    parts = [(np.arange(len(suffixes)), 0, ())]
+    # most leading words are rare, also together with all others of the same hash
+    slot = (_mix(keys[0]) >> np.uint64(42)).astype(np.int64)
+    parts = [(np.flatnonzero(np.bincount(slot, n)[slot] >= least), 0, ())]
     while parts:
         pointers, depth, words = parts.pop()
+        if not len(pointers):
+            continue
         key = keys[depth][pointers]
         pivot = key[len(key) // 2]
         below, above = pointers[key < pivot], pointers[key > pivot]
