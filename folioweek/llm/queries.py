@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of tables: each takes (spark, folder) and returns a DataFrame.
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``labels.parquet``
-(doc_id, toxic) and ``benchmark.parquet`` (item_id, text). Tokenizer files are
+(doc_id, toxic), ``benchmark.parquet`` (item_id, text) and ``pages.parquet`` (page_id, url, html). Tokenizer files are
 looked for in the folder that TOKENIZER_DIR names.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from folioweek.config import new_work_path
 from folioweek.llm import fingerprints as digests
-from folioweek.llm import collocations, decontamination, licences, packing, repeats, sharding, simhash, token_archive, token_counts
+from folioweek.llm import collocations, decontamination, licences, packing, repeats, sharding, simhash, token_archive, token_counts, wrappers
 from folioweek.llm import toxicity as toxic
 from folioweek.llm.encoding import tokenizer_file
 
@@ -116,3 +116,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def collocations_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's phrases whose words belong together, for vocabularies and for finding boilerplate."""
     return collocations.mine_phrases(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, as text for a corpus."""
+    found = wrappers.extract_text(_table(spark, folder, "pages"), carry=["page_id", "url"])
+    return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
