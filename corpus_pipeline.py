@@ -50,7 +50,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     whole = F.size("removed") == 0
     text = F.when(whole, F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("removed")))
     changed = {"text": text, "n_chars": F.when(whole, F.col("row.n_chars")).otherwise(F.length(text).cast("long"))}
-    return cut.select(*(changed.get(c, F.col(f"row.{c}")).alias(c) for c in columns))
+    return cut.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ are dealt out by anchor and all copies meet in one place:
 1. A document's string starts are cut into runs with one anchor. A run is known by the hash of its
    whole stretch of text; of equal stretches, all but the first are repeats throughout. Tasks settle those among their own
    documents before anything is shuffled, so a passage with very many copies sends one from each task.
+   Substrings that a sample shows to be common become anchors only where a string has no others. A common phrase in different
+   surroundings would else bring them all to one task.
 2. Where an anchor has different stretches (at the edges of copied passages), their texts are
    fetched and searched with an enhanced suffix array. A scan over its common-prefix
    intervals finds the maximal repeats: common to several suffixes, and not always preceded by the same byte.
@@ -34,6 +36,8 @@ LENGTH = 100
 GRAM = 24
 # Text that is hashed at a time, so that the arrays stay in the processor's cache.
 CHUNK = 1 << 17
+# Documents sampled for common substrings, the hashes that these are counted by, and the share of documents that makes them common.
+SAMPLE, SLOTS, COMMON = 20_000, 1 << 22, 0.005
 # Runs that a task gathers before it settles and sends them.
 FLUSH = 1 << 21
 # Different stretches that an anchor may have for one suffix array; strings of a more common anchor are grouped one by one.
@@ -41,7 +45,7 @@ MAX_STRETCHES, MAX_STRETCH_BYTES = 4096, 4 << 20
 # Text in one suffix array, about.
 BLOCK = 1 << 20
 
-RUN = np.dtype([("anchor", "u8"), ("stretch", "u8"), ("doc", "i8"), ("tag", "u4"), ("start", "u4"), ("n", "u4"), ("loop", "u4")])
+RUN = np.dtype([("anchor", "u8"), ("stretch", "u8"), ("doc", "i8"), ("tag", "i8"), ("start", "u4"), ("n", "u4"), ("loop", "u4")])
 
 
 def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,17 +65,24 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def runs(text: bytes, length: int = LENGTH) -> np.ndarray:
+def _gram_hashes(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums that give the hash of any stretch of bytes, and the hashes of all short substrings."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[part] * _UP[: len(part)], dtype=np.uint64)])
+    return sums, _mix((sums[GRAM:] - sums[:-GRAM]) * _DOWN[: len(part) - GRAM + 1])
+
+
+def runs(text: bytes, length: int = LENGTH, common: np.ndarray | None = None) -> np.ndarray:
     """The runs of a text's string starts: ``anchor``, ``stretch``, ``start``, number ``n``, and whether they may repeat within.
 
-    A text longer than a chunk is taken in overlapping chunks, each string start in one of them.
+    ``common`` tells for each slot whether the substrings in it are the last to be anchors. A text longer than a chunk is taken in overlapping chunks, each string start in one of them.
     """
     found = []
     step = CHUNK - length + 1
     for at in range(0, len(text) - length + 1, step):
         part = np.frombuffer(text[at : at + CHUNK], np.uint8)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[part] * _UP[: len(part)], dtype=np.uint64)])
-        least = _mix((sums[GRAM:] - sums[:-GRAM]) * _DOWN[: len(part) - GRAM + 1])
+        sums, least = _gram_hashes(part)
+        if common is not None:
+            least = least >> np.uint64(1) | common[least % np.uint64(SLOTS)].astype(np.uint64) << np.uint64(63)
         place = np.arange(len(least), dtype=np.int32)
         width, size = length - GRAM + 1, 1
         while size < width:  # leftmost least hash of ever more substrings
@@ -101,44 +112,54 @@ def _split_repeats(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows[new], rows[~same]
 
 
-def suffix_array(symbols: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+def suffix_array(symbols: np.ndarray, longest: int, least: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes in order, and the common prefix of each with the one before, up to the first 0.
 
     ``symbols`` are strings of numbers from 1 to 256, each ended by a 0, and ``longest`` is the length of the
-    longest. Suffixes are ranked by their first symbols, then by ever twice as many.
+    longest. Suffixes are ranked by their first symbols; those still tied are ranked again by twice as many, and so on.
+    Common prefixes shorter than ``least`` may be given as 0.
     """
     n, known = len(symbols), 7
     padded = np.concatenate([symbols, np.zeros(known, symbols.dtype)]).astype(np.uint64)
     key = np.zeros(n, np.uint64)
     for k in range(known):
         key = key << np.uint64(9) | padded[k : k + n]
-    levels = []
+    ends = np.flatnonzero(symbols == 0)
+    left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(n)  # symbols up to the next 0
+    order, rank = np.empty(n, np.int64), np.empty(n, np.int32)
+    tied, levels = np.arange(n), []  # places in the order that are not settled yet
+    suffix = tied
     while True:
-        order = np.argsort(key)
-        new = np.concatenate([[False], key[order[1:]] != key[order[:-1]]])
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(new) + 1
-        levels.append((known, rank.astype(np.int32)))
-        if known >= longest or new[1:].all():
+        by = np.argsort(key)
+        suffix, key = suffix[by], key[by]
+        order[tied] = suffix
+        new = np.concatenate([[True], key[1:] != key[:-1], [True]])
+        # a rank is the first place of the suffixes that share it
+        rank[suffix] = tied[np.flatnonzero(new[:-1])][np.cumsum(new[:-1]) - 1] + 1
+        levels.append((known, rank.copy()))
+        open_ = ~(new[:-1] & new[1:]) & (left[suffix] >= known)
+        tied, suffix = tied[open_], suffix[open_]
+        if known >= longest or not len(tied):
             break
-        later = np.concatenate([rank[known:], np.zeros(min(known, n), np.int64)])
-        key, known = (rank << 32 | later[:n]).astype(np.uint64), 2 * known
+        later = suffix + known
+        after = np.where(later < n, rank[np.minimum(later, n - 1)], 0)
+        key, known = rank[suffix].astype(np.uint64) << np.uint64(32) | after.astype(np.uint64), 2 * known
+
+    # neighbours that differ early are left out
     common = np.zeros(n, np.int64)
-    i, j = order[1:], order[:-1]
+    near = [rank for known, rank in levels if known <= least][-1:]
+    place = np.flatnonzero(near[0][order[1:]] == near[0][order[:-1]]) + 1 if near else np.arange(1, n)
+    i, j, at = order[place], order[place - 1], np.zeros(len(place), np.int64)
     for width, rank in reversed(levels):
-        at = common[1:]
         x, y = np.minimum(i + at, n - 1), np.minimum(j + at, n - 1)
-        common[1:] += np.where((rank[x] == rank[y]) & (i + at < n) & (j + at < n), width, 0)
+        at += np.where((rank[x] == rank[y]) & (i + at < n) & (j + at < n), width, 0)
     for _ in range(levels[0][0] - 1):
-        at = common[1:]
         x, y = np.minimum(i + at, n - 1), np.minimum(j + at, n - 1)
         same = (symbols[x] == symbols[y]) & (i + at < n) & (j + at < n)
         if not same.any():
             break
-        common[1:] += same
-    ends = np.flatnonzero(symbols == 0)
-    left = ends[np.searchsorted(ends, order)] - order
-    common[1:] = np.minimum(common[1:], np.minimum(left[1:], left[:-1]))
+        at += same
+    common[place] = np.minimum(at, np.minimum(left[i], left[j]))
     return order, common
 
 
@@ -224,7 +245,30 @@ def _joined(rows: np.ndarray) -> np.ndarray:
     return joined
 
 
-def _send_runs(partitions: int):
+def _count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slots of the substrings that a good share of a task's documents have."""
+    counts, documents = np.zeros(SLOTS, np.int32), 0
+    for batch in batches:
+        for body in batch.column(2).to_pylist():
+            own = [np.zeros(0, np.uint64)]
+            for at in range(0, len(body) - GRAM + 1, CHUNK - GRAM + 1):
+                own.append(_gram_hashes(np.frombuffer(body[at : at + CHUNK], np.uint8))[1] % np.uint64(SLOTS))
+            counts[np.unique(np.concatenate(own)).astype(np.int64)] += 1
+            documents += 1
+    slots = np.flatnonzero(counts > max(COMMON * documents, 1))
+    yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64())], ["slot"])
+
+
+def _common_substrings(texts: DataFrame, documents: int) -> np.ndarray:
+    """Whether a sample has the substrings of each slot often. This decides where strings meet, not which are found."""
+    sample = texts.sample(min(1.0, SAMPLE / max(documents, 1)), seed=1).repartition(4)
+    common = np.zeros(SLOTS, bool)
+    # at most as many as there are slots
+    common[[r["slot"] for r in sample.mapInArrow(_count_common, "slot long").distinct().collect()]] = True
+    return common
+
+
+def _send_runs(partitions: int, common):
     """Each anchor's runs to a partition of their own, without those that repeat others of the same task."""
 
     def settled(held: list, turn: int) -> pa.RecordBatch:
@@ -244,7 +288,7 @@ def _send_runs(partitions: int):
             for doc, tag, body in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
                 if len(body) < LENGTH:
                     continue
-                own = runs(body)
+                own = runs(body, common=common.value)
                 own["doc"], own["tag"] = doc, tag
                 held.append(own)
                 n += len(own)
@@ -318,7 +362,7 @@ def _search_block(rows: list[tuple]) -> pa.RecordBatch | None:
     starts = np.cumsum(sizes) - sizes
     symbols = np.frombuffer(b"\0".join([*texts, b""]), np.uint8).astype(np.uint16) + 1
     symbols[starts + sizes - 1] = 0
-    order, common = suffix_array(symbols, int(sizes.max()))
+    order, common = suffix_array(symbols, int(sizes.max()), LENGTH)
     if common.max() < LENGTH:
         return None
     # a stretch's own start may be preceded by anything
@@ -385,17 +429,21 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None) -> DataFrame
     struct), ``kept`` (the bytes left) and ``removed`` (``start`` and ``end`` of each stretch cut, in bytes).
 
     NULL texts are empty. Documents without an id come first. Rows that share an id and a text are one document, and each is cut
-    like it; rows that share only the id are told apart by a checksum of the text.
+    like it; rows that share only the id, or have none, are told apart by hashes of 64 and of 120 bits.
     """
     spark, n = docs.sparkSession, partitions_of(docs)
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_KEY))
-    repeated = not docs.groupBy(key.alias("doc")).count().where("count > 1").isEmpty()
+    ids = docs.groupBy("doc_id").count().agg(F.sum("count").alias("rows"), F.max("count").alias("most"), F.count("doc_id").alias("ids"), F.count("*").alias("keys"))
+    ids = ids.first()
+    repeated = (ids["most"] or 0) > 1 or ids["ids"] < ids["keys"]
     body = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    tag = F.crc32(body) if repeated else F.lit(0).cast("long")
+    tag = F.xxhash64(body) if repeated else F.lit(0).cast("long")
+    unnamed = F.lit(NO_KEY) + F.shiftrightunsigned(F.xxhash64(F.lit(1), body), 8)
+    key = F.coalesce(F.col("doc_id").cast("long"), unnamed if repeated else F.lit(NO_KEY))
     share_imports(docs)
     texts = docs.select(key.alias("doc"), tag.alias("tag"), body.alias("body"))
 
-    found = stage(texts.mapInArrow(_send_runs(n), SENT).repartitionById(n, "to").mapInArrow(_settle, FOUND), "runs")
+    common = spark.sparkContext.broadcast(_common_substrings(texts, ids["rows"] or 0))
+    found = stage(texts.mapInArrow(_send_runs(n, common), SENT).repartitionById(n, "to").mapInArrow(_settle, FOUND), "runs")
     asked = found.where("anchor is not null").groupBy("doc", "tag")
     asked = asked.agg(F.collect_list(F.struct("start", "end", "anchor", "frequent")).alias("asked"))
     stretches = texts.join(asked, ["doc", "tag"]).dropDuplicates(["doc", "tag"]) if repeated else texts.join(asked, ["doc", "tag"])
@@ -419,7 +467,7 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None) -> DataFrame
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
     spans = stage(spans, "spans")
-    rows = docs.select(F.struct(*(carry or docs.columns)).alias("row"), key.alias("doc"), tag.alias("tag"), body.alias("body"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in carry or docs.columns)).alias("row"), key.alias("doc"), tag.alias("tag"), body.alias("body"))
     schema = T.StructType(
         [
             rows.schema["row"],

@@ -144,6 +144,26 @@ def test_repeats_are_cut_to_the_byte(docs, none, stretches, monkeypatch):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_rows_of_one_id_with_one_checksum_keep_their_text(spark):
+    seen, rng = {}, random.Random(11)
+    while True:  # two made-up texts that a checksum of 32 bits can't tell apart
+        text = f"{rng.getrandbits(64):x} " * 20
+        other = seen.setdefault(zlib.crc32(text.encode()), text)
+        if other != text:
+            break
+    for doc_id in (7, None):
+        rows = [(doc_id, text), (doc_id, other), (doc_id, other)]
+        got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        expected = without_repeats(sorted({(doc_id, t) for _, t in rows}))
+        assert [len(r.kept) for r in got] == [len(expected[doc_id, r.row.text]) for r in got]
+
+
+def test_common_substrings_change_no_result(spark, docs, monkeypatch):
+    plain = sorted((str(r.row), r.kept) for r in repeats.remove_repeats(docs).collect())
+    monkeypatch.setattr(repeats, "_common_substrings", lambda texts, documents: np.arange(repeats.SLOTS) % 3 == 0)
+    assert sorted((str(r.row), r.kept) for r in repeats.remove_repeats(docs).collect()) == plain
+
+
 def test_suffix_array_and_repeat_groups():
     rng = random.Random(3)
     for _ in range(30):
