@@ -9,6 +9,8 @@ throughout, and enough of the question is there. All of it is DataFrame function
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ UNITS = (
 ).split()
 # Private characters that mark a word as a name or a unit.
 _NAME, _UNIT = "\ue000", "\ue001"
+# One that stands between sentences and lines.
+_BREAK = "\ue002"
 
 
 def _marked_words(text: Column) -> Column:
@@ -51,6 +55,14 @@ def _plain(words: Column) -> Column:
     return F.transform(words, lambda w: F.translate(w, _NAME + _UNIT, ""))
 
 
+def _words_in_sentences(text: Column) -> Column:
+    """A text's words, with a mark before and after each sentence or line."""
+    text = F.regexp_replace(F.concat(F.lit("\n"), text, F.lit("\n")), r"(?<=\p{N})[.,](?=\p{N})", "")
+    text = F.regexp_replace(F.lower(text), r"[.!?:;]+(?![\p{L}\p{N}])|[\r\n]+", _BREAK)
+    text = F.regexp_replace(F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}{_BREAK}]+", " "), rf" ?{_BREAK}[ {_BREAK}]*", f" {_BREAK} ")
+    return F.split(F.trim(text), " ")
+
+
 def _windows(words: Column, size: int | Column, exact: bool = False) -> Column:
     """Hash of the template of each ``size`` words in a row, or of the words themselves."""
     hashes = F.transform(words, lambda w: F.xxhash64(w if exact else F.coalesce(_placeholder(w), w)))
@@ -63,23 +75,33 @@ def _windows(words: Column, size: int | Column, exact: bool = False) -> Column:
     return F.element_at(F.transform(F.array(hashes), of), 1)
 
 
+def _sized_windows(words: Column, size: int) -> Column:
+    """Windows of words as they are, each with its place and size."""
+    windows = F.coalesce(_windows(words, size, True), F.array().cast("array<long>"))
+    return F.transform(windows, lambda w, at: F.struct(at.alias("at"), w.alias("window"), F.lit(size).alias("n")))
+
+
 def benchmark_windows(items: DataFrame, size: int = WINDOW, literals: int = LITERALS) -> DataFrame:
     """The windows of each benchmark text, with their words and the number of windows of the text.
 
-    Windows of little but placeholders tell nothing. Texts that have no others, or are shorter than a window, have
-    ``exact`` windows of their words as they are; that of a short text is as long as the text.
+    Windows of little but placeholders tell nothing. Texts that have no others get windows of their words as they are (``kind`` is
+    "exact"). Texts shorter than a window may occur in any running text by chance; they are one window with the sentences' ends
+    ("whole"), so that only whole sentences or lines match.
     """
-    words = items.where("item_id is not null").select("item_id", _marked_words(F.coalesce("text", F.lit(""))).alias("words"))
+    text = F.coalesce("text", F.lit(""))
+    words = items.where("item_id is not null").select("item_id", _marked_words(text).alias("words"), _words_in_sentences(text).alias("whole"))
+    words = words.where(F.col("words")[0] != "")
 
-    def cut(words: DataFrame, size: int | Column, exact: bool) -> DataFrame:
-        windows = words.select("item_id", "words", F.posexplode(_windows(F.col("words"), size, exact)).alias("item_at", "window"))
+    def cut(words: DataFrame, size: int | Column, kind: str) -> DataFrame:
+        windows = words.select("item_id", "words", F.posexplode(_windows(F.col("words"), size, kind != "template")).alias("item_at", "window"))
         own = F.slice("words", F.col("item_at") + 1, size)
-        return windows.select("item_id", "item_at", "window", own.alias("item_words"), F.lit(exact).alias("exact"))
+        return windows.select("item_id", "item_at", "window", own.alias("item_words"), F.lit(kind).alias("kind"))
 
-    windows = cut(words, size, False).where(F.size(F.filter("item_words", lambda w: _placeholder(w).isNull())) >= literals)
-    others = words.where(F.col("words")[0] != "").join(windows.select("item_id").distinct(), "item_id", "left_anti")
-    others = others.select("item_id", _plain(F.col("words")).alias("words"))
-    windows = windows.union(cut(others, F.least(F.lit(size), F.size("words")), True))
+    short = F.size("words") < size
+    windows = cut(words.where(~short), size, "template").where(F.size(F.filter("item_words", lambda w: _placeholder(w).isNull())) >= literals)
+    others = words.where(~short).join(windows.select("item_id").distinct(), "item_id", "left_anti")
+    windows = windows.union(cut(others.select("item_id", _plain(F.col("words")).alias("words")), size, "exact"))
+    windows = windows.union(cut(words.where(short).select("item_id", F.col("whole").alias("words")), F.size("words"), "whole"))
     totals = windows.groupBy("item_id").agg(F.count("*").alias("item_windows"))
     return windows.join(totals, "item_id")
 
@@ -90,34 +112,38 @@ def find_leaks(
     """Documents that hold a benchmark text: one row for each document and item.
 
     ``coverage`` is the share of the item's windows found, ``changed`` whether a number, name or unit differs. Items of fewer
-    than ``size`` words, or of little but numbers, names and units, are found where the words are the same.
+    than ``size`` words are found where they are a whole sentence or line, and those of little but numbers, names and units where the
+    words are the same.
     ``text_hash`` tells rows of one ``doc_id`` apart (repeated rows are one). Empty and NULL texts hold nothing; a NULL
     ``doc_id`` is kept as such. Without items there are no rows.
     """
     known = benchmark_windows(items, size, literals)
-    counts = known.groupBy("exact", F.size("item_words").alias("size")).agg(F.count("*").alias("n")).collect()
+    counts = known.groupBy("kind", F.size("item_words").alias("size")).agg(F.count("*").alias("n")).collect()
     small = sum(c["n"] for c in counts) <= MAX_BROADCAST
     text = F.coalesce("text", F.lit(""))
-    words = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), _marked_words(text).alias("words"))
-
-    def matches(windows: DataFrame, exact: bool) -> DataFrame:
-        wanted = known.where(F.col("exact") == exact)
-        return windows.join(F.broadcast(wanted) if small else wanted, "window").select(
-            "doc_id", "text_hash", "item_id", "item_windows", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
-            F.filter(
-                F.arrays_zip(F.col("item_words").alias("theirs"), F.slice("words", F.col("at") + 1, F.size("item_words")).alias("ours")),
-                lambda w: _placeholder(w["theirs"]).isNotNull(),
-            ).alias("slots"),
-        )
-
-    found = matches(words.select("*", F.posexplode(_windows(F.col("words"), size)).alias("at", "window")), False)
-    if sizes := sorted(c["size"] for c in counts if c["exact"]):
-        plain = words.withColumn("words", _plain(F.col("words")))
-        each = [
-            F.transform(F.coalesce(_windows(F.col("words"), n, True), F.array().cast("array<long>")), lambda w, at: F.struct(at.alias("at"), w.alias("window")))
-            for n in sizes
-        ]
-        found = found.union(matches(plain.select("*", F.inline(F.flatten(F.array(*each)))), True))
+    docs = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
+
+    def matches(words: Column, kind: str, sizes: list[int]) -> DataFrame:
+        windows = docs.select("doc_id", "text_hash", words.alias("words"))
+        if len(sizes) == 1:
+            windows = windows.select("*", F.posexplode(_windows(F.col("words"), sizes[0], kind != "template")).alias("at", "window"), F.lit(sizes[0]).alias("n"))
+        else:
+            windows = windows.select("*", F.inline(F.flatten(F.array(*(_sized_windows(F.col("words"), n) for n in sizes)))))
+        ours = F.slice("words", F.col("at") + 1, F.col("n"))
+        wanted = known.where(F.col("kind") == kind)
+        if small:
+            found = windows.join(F.broadcast(wanted), "window").withColumn("ours", ours)
+        else:  # only the window's own words are shuffled
+            found = windows.withColumn("ours", ours).drop("words").join(wanted, "window")
+        slots = F.filter(F.arrays_zip(F.col("item_words").alias("theirs"), "ours"), lambda w: _placeholder(w["theirs"]).isNotNull())
+        shift = (F.col("at") - F.col("item_at")).alias("shift")
+        return found.select("doc_id", "text_hash", "item_id", "item_windows", "item_at", shift, slots.alias("slots"))
+
+    found = matches(_marked_words(F.col("text")), "template", [size])
+    if any(c["kind"] == "exact" for c in counts):
+        found = found.union(matches(_plain(_marked_words(F.col("text"))), "exact", [size]))
+    if sizes := sorted(c["size"] for c in counts if c["kind"] == "whole"):
+        found = found.union(matches(_words_in_sentences(F.col("text")), "whole", sizes))
     # an occurrence has no more windows than the item, which bounds what is gathered here
     keys = ["doc_id", "text_hash", "item_id", "item_windows"]
     occurrences = found.groupBy(*keys, "shift").agg(
@@ -134,6 +160,8 @@ def find_leaks(
 
 def remove_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents, as they are, without those that hold a benchmark text."""
-    leaks = find_leaks(docs, items).select(F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("leak_id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("leak_hash"))
+    taken = {c.lower() for c in docs.columns}
+    leak_id, leak_hash = (next(n for k in count() if (n := f"{name}{k}") not in taken) for name in ("leak_id", "leak_hash"))
+    leaks = find_leaks(docs, items).select(F.col("doc_id").alias(leak_id), F.col("text_hash").alias(leak_hash)).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col(leak_id)) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col(leak_hash))
     return docs.join(leaks, same, "left_anti")

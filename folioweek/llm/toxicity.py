@@ -1,14 +1,15 @@
 """Toxicity scores from a weighted lexicon learned from labelled documents.
 
-The lexicon holds word stems. Texts are folded first, so that look-alike letters of other
+The lexicon holds starts of words, and whole words. Texts are folded first, so that look-alike letters of other
 alphabets and digits standing in for letters match what they imitate. An
-Aho-Corasick automaton finds all stems in one pass; those at a word's start count with
+Aho-Corasick automaton finds all of them in one pass; they count with
 their weight, unless they lie in an exception phrase. The sum, set against the text's
 length, gives the score.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from math import exp, log, log1p
@@ -32,14 +33,13 @@ LOOK_ALIKES = {
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i", "|": "i",
     "l": "i",  # a 1 may stand for either, so the two are one letter here
 }
-# Innocent phrases with words that are often insults.
+# Innocent phrases with words that are often insults; a plural s may follow them.
 EXCEPTIONS = ("trash can", "trash bag", "trash bin", "clown fish", "sore loser", "white trash bag")
 
 # Labelled documents that the lexicon is learned from, at most.
 MAX_SAMPLE = 12_000
-# Stems are word starts of these lengths; a lexicon has so many at most.
-STEM_LENGTHS = range(4, 11)
-MAX_STEMS = 2000
+# Letters of a stem, at most. Longer words are known by their start.
+MAX_LETTERS = 40
 # Least evidence for a stem, in units of log likelihood.
 EVIDENCE = 14.0
 
@@ -58,24 +58,29 @@ def fold(text: str) -> str:
     return text.translate(_FOLDED)
 
 
-def _words(text: str) -> list[str]:
-    return "".join(c if c.isalnum() else " " for c in fold(text)).split()
+_GAP = re.compile(r"[\W_]+")
 
 
-def _stems(words: list[str]) -> dict[str, int]:
-    """The stems of a text, each with a hash of the word that follows where it first occurs."""
+def _spaced(text: str) -> str:
+    """The folded text's words, with one space before, between and after them."""
+    return _GAP.sub(" ", f" {fold(text)} ")
+
+
+def _stems(text: str) -> dict[str, int]:
+    """The starts of a text's words, and the words with a space at their end, each with a hash of the word that follows where it first occurs."""
     found: dict[str, int] = {}
+    words = _spaced(text).split()
     for word, following in zip(words, [*words[1:], ""]):
-        for n in STEM_LENGTHS:
-            if n > len(word):
-                break
-            found.setdefault(word[:n], crc32(following.encode()) & 0xFFFF)
+        if word + " " not in found:
+            context = crc32(following.encode("utf-8", "replace")) & 0xFFFF
+            for stem in (*(word[:n] for n in range(1, min(len(word), MAX_LETTERS) + 1)), (word + " ")[: MAX_LETTERS + 1]):
+                found.setdefault(stem, context)
     return found
 
 
 @dataclass
 class Lexicon:
-    """Folded stems with their weights, exception phrases, and how sums become scores."""
+    """Folded stems (those of whole words end in a space) with their weights, exception phrases, and how sums become scores."""
 
     weights: dict[str, float]
     exceptions: tuple[str, ...] = EXCEPTIONS
@@ -89,24 +94,23 @@ class Lexicon:
 
             self._matcher = ahocorasick.Automaton()
             for stem, weight in self.weights.items():
-                self._matcher.add_word(stem, (len(stem), weight))
-            for phrase in map(fold, self.exceptions):
-                self._matcher.add_word(phrase, (len(phrase), None))
+                self._matcher.add_word(f" {stem}", (len(stem), weight))
+            for phrase in map(_spaced, self.exceptions):
+                starts = [k for k in range(len(phrase) - 1) if phrase[k] == " "]
+                for ending in (" ", "s "):
+                    self._matcher.add_word(phrase[:-1] + ending, (len(phrase) + len(ending) - 2, starts))
             self._matcher.make_automaton()
         return self._matcher
 
     def weight(self, text: str) -> float:
         """Summed weight of the stems in a text, set against its length."""
-        hits, spared = {}, []
-        for last, (size, weight) in self._automaton().iter(fold(text)) if self.weights else ():
-            start = last + 1 - size
-            if start and text[start - 1].isalnum():
-                continue
-            if weight is None:
-                spared.append((start, last))
+        hits, spared = {}, set()
+        for last, (size, found) in self._automaton().iter(_spaced(text)) if self.weights else ():
+            if isinstance(found, list):
+                spared.update(last - size + k for k in found)
             else:  # of stems that start together, the longest counts
-                hits[start] = weight
-        total = sum(w for at, w in hits.items() if not any(a <= at <= b for a, b in spared))
+                hits[last - size] = found
+        total = sum(w for at, w in hits.items() if at not in spared)
         return log1p(total * 1000 / (len(text) + 200))
 
     def score(self, text: str) -> float:
@@ -122,7 +126,7 @@ def _stem_rows(keep: set[str] | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                found = _stems(_words(text))
+                found = _stems(text)
                 if keep is not None:
                     found = {s: c for s, c in found.items() if s in keep}
                 yield record_batch(STEMS, [list(found), list(found.values())])
@@ -168,7 +172,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, usable: Column | None = No
     least = max(2, int(EVIDENCE / -log(share)))
     toxic = sample.where("toxic = 1").select("text").mapInArrow(_stem_rows(None), STEMS)
     support = toxic.groupBy("stem").agg(F.count_distinct("context").alias("n")).where(F.col("n") >= least)
-    support = {r["stem"]: r["n"] for r in support.orderBy(F.desc("n"), "stem").limit(50 * MAX_STEMS).collect()}
+    support = {r["stem"]: r["n"] for r in support.collect()}  # as many as the sample has, at most
     clean = sample.where("toxic = 0").select("text").mapInArrow(_stem_rows(set(support)), STEMS)
     against = {r["stem"]: r["count"] for r in clean.groupBy("stem").count().collect()}
 
@@ -179,16 +183,17 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, usable: Column | None = No
         weight = log((k + 0.5) / (other + 0.5)) + odds
         if k / (k + other) > 0.8 and _evidence(k, other, share) >= EVIDENCE:
             weights[stem] = weight
+    # a whole word counts only if longer words of the same start don't
+    weights = {s: w for s, w in weights.items() if not (s.endswith(" ") and s[:-1] in weights)}
     # a longer stem that is as well supported says the same more exactly; one that is less so adds nothing
     for stem in sorted(weights, key=len, reverse=True):
-        for n in range(len(stem) - 1, STEM_LENGTHS.start - 1, -1):
+        for n in range(len(stem) - 1, 0, -1):
             shorter = stem[:n]
             if stem in weights and shorter in weights:
                 if support[stem] < 0.9 * support[shorter]:
                     del weights[stem]
                     break
                 del weights[shorter]
-    weights = dict(sorted(weights.items(), key=lambda w: (-support[w[0]], w[0]))[:MAX_STEMS])
     lexicon = Lexicon(weights)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

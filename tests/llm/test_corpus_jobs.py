@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
@@ -323,6 +324,20 @@ def test_perfect_hash_is_minimal():
         assert sorted(token_archive.slots(keys, token_archive.perfect_seeds(keys), n)) == list(range(n))
 
 
+@pytest.mark.parametrize("most", [decontamination.MAX_BROADCAST, 0])
+def test_short_items_fill_a_sentence_or_line(spark, monkeypatch, most):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST", most)
+    items = spark.createDataFrame([(1, "Yes"), (2, "What is it?"), (3, "one two three four five six seven eight nine")], "item_id long, text string")
+    rows = [
+        (1, "He said yes to all of it."), (2, "Nobody knew what is it about."), (3, "Is it true? Yes. I think so"), (4, "a table\n yes \nand more"),
+        (5, "Well: what is it?"), (6, "So one two three four five six seven eight nine ten"), (7, None),
+    ]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, leak_id int")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()}
+    assert got == {(3, 1), (4, 1), (5, 2), (6, 3)}
+    assert sorted(r.doc_id for r in decontamination.remove_leaks(docs, items).collect()) == [1, 2, 7]
+
+
 def test_licences_are_read_from_sentences(spark, none):
     mit = licences.SENTENCES["mit-grant"] + "\n\n" + licences.SENTENCES["mit-notice"].upper()
     rows = [
@@ -436,6 +451,41 @@ def test_toxicity_is_learned_and_held_out(spark, none):
     assert all(0 <= r[0] < 0.7 for r in scores.collect())
 
 
+def test_toxicity_counts_the_longest_stem_of_each_word():
+    weights = {"sno": 1.0, "snork": 2.0, "bla ": 3.0, "x": 0.5}  # invented insults for the test
+    lexicon = toxicity.Lexicon(weights, ("snork can", "old bla"))
+
+    def expected(text):
+        words = re.findall(r"[^\W_]+", toxicity.fold(text))
+        spared = set()
+        for k, pair in enumerate(itertools.pairwise(words)):
+            if pair[0] + " " + pair[1].rstrip("s") in ("snork can", "oid bia") or pair in (("snork", "can"), ("oid", "bia")):
+                spared |= {k, k + 1}
+        total = 0
+        for k, word in enumerate(words):
+            known = [s for s in map(toxicity.fold, weights) if (word + " ").startswith(s)]
+            if known and k not in spared:
+                total += {toxicity.fold(s): w for s, w in weights.items()}[max(known, key=len)]
+        return math.log1p(total * 1000 / (len(text) + 200))
+
+    lexicon.weights = {toxicity.fold(s): w for s, w in weights.items()}
+    rng = random.Random(4)
+    words = ["snork", "snorkel", "sno", "bla", "blah", "can", "cans", "cannot", "old", "x", "5nork", "snоrk", "ok"]
+    for _ in range(500):
+        text = "".join(rng.choice(words) + rng.choice([" ", " ", "  ", "\n", "-", ", ", "_", "’"]) for _ in range(rng.randint(0, 12)))
+        assert lexicon.weight(text) == pytest.approx(expected(text)), text
+
+
+def test_short_insults_are_learned_as_words(spark):
+    rng = random.Random(6)
+    rows = []
+    for k in range(400):
+        text = sentences(rng, 40) + " zub" + rng.choice("aeiou") + "n " + sentences(rng, 5)  # harmless words with the same start
+        rows.append((k, text.replace(" ", " zub ", 6) if k % 4 == 0 else text, int(k % 4 == 0)))  # an invented insult
+    data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert "zub " in toxicity.learn_lexicon(data.select("doc_id", "text"), data.select("doc_id", "toxic")).weights
+
+
 def test_word_memory_gives_the_library_ids():
     rng = random.Random(9)
     signs = "aBé ñ'sStTll\n\t\x0b\x1c\x85\xa0 0²9½ßİıŁ!?.#_ºſ中́"
