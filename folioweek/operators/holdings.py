@@ -106,32 +106,18 @@ def unpriced_lots(positions: DataFrame, bars: DataFrame, start, end) -> DataFram
 
     'no_quotes' when the symbol has no bar at all that week (no weekday
     quote dated in it within the range), 'incomplete_bar' when its bar has
-    gaps. Each lot is spread over the weeks of the range by a generator, not
-    a cross join, then left-joined with the bars on (symbol, week_start).
+    gaps. The held symbols' weeks without a complete bar are found first; lots are joined to these only.
     """
     status = bars.select("symbol", "week_start", is_complete().alias("complete"))
-    lots = (
-        positions.where(F.col("ticker").isNotNull())
-        .select(
-            "portfolio_id",
-            "asset_type",
-            "ticker",
-            "quantity",
-            to_symbol("ticker").alias("symbol"),
-            F.explode(week_calendar(start, end)).alias("week_start"),
-        )
-    )
-    joined = lots.join(status, ["symbol", "week_start"], "left")
-    return joined.where(F.col("complete").isNull() | ~F.col("complete")).select(
-        "portfolio_id",
-        "week_start",
-        "asset_type",
-        "ticker",
-        "quantity",
-        F.when(F.col("complete").isNull(), F.lit("no_quotes")).otherwise(F.lit("incomplete_bar")).alias(
-            "reason"
-        ),
+    lots = positions.where(F.col("ticker").isNotNull()).withColumn("symbol", to_symbol("ticker"))
+    weeks = lots.select("symbol").distinct().withColumn("week_start", F.explode(week_calendar(start, end)))
+    reason = F.when(F.col("complete").isNull(), F.lit("no_quotes")).otherwise(F.lit("incomplete_bar"))
+    unpriced = (
+        weeks.join(status, ["symbol", "week_start"], "left")
+        .where(F.col("complete").isNull() | ~F.col("complete"))
+        .select("symbol", "week_start", reason.alias("reason"))
     )
+    return lots.join(unpriced, "symbol").select("portfolio_id", "week_start", "asset_type", "ticker", "quantity", "reason")
 
 
 def dividend_payers(holdings: DataFrame) -> DataFrame:

@@ -344,6 +344,40 @@ FROM pret p LEFT JOIN iw USING (week_start) GROUP BY p.week_start"""
 
 
 # Query name -> reference SQL.
+# Held tickers that aren't quoted, with the quoted ones fewest steps away.
+TICKER_SUGGESTIONS_SQL = """
+WITH quoted AS (SELECT DISTINCT left(symbol, length(symbol) - 3) AS suggestion FROM quotes WHERE ends_with(symbol, '.SA')),
+held AS (
+  SELECT ticker, count(*) AS lots, regexp_replace(upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')), '\\.SA$', '') AS tidy
+  FROM positions WHERE ticker IS NOT NULL AND ticker NOT IN (SELECT suggestion FROM quoted) GROUP BY ticker
+),
+pairs AS (SELECT ticker, suggestion, damerau_levenshtein(tidy, suggestion) AS distance, lots FROM held, quoted)
+SELECT ticker, suggestion, CAST(distance AS INT) AS distance, lots FROM pairs
+WHERE distance <= 2 QUALIFY distance = min(distance) OVER (PARTITION BY ticker)
+"""
+
+# The last adjusted close of each symbol at or before 18:00 of each weekday, and what portfolios are worth by it.
+PORTFOLIO_VALUE_AT_SQL = """
+WITH times AS (
+  SELECT "at" FROM (SELECT unnest(generate_series(TIMESTAMP '2025-03-03 18:00:00', TIMESTAMP '2025-05-30 18:00:00', INTERVAL 1 DAY)) AS "at")
+  WHERE isodow("at") <= 5
+),
+clean AS (
+  SELECT symbol, ts, seq, max(CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END) AS price
+  FROM quotes WHERE ts IS NOT NULL GROUP BY symbol, ts, seq
+),
+prices AS (
+  SELECT "at", symbol, arg_max(price, struct_pack(t := ts, s := seq)) AS price, max(ts) AS ts
+  FROM times JOIN clean ON ts <= "at" WHERE price IS NOT NULL GROUP BY "at", symbol
+),
+valued AS (
+  SELECT portfolio_id, "at", count(*) AS priced_lots, sum(quantity * price) AS market_value, min(ts) AS oldest_quote
+  FROM positions JOIN prices ON ticker || '.SA' = symbol GROUP BY portfolio_id, "at"
+)
+SELECT portfolio_id, "at", coalesce(priced_lots, 0) AS priced_lots, market_value, oldest_quote
+FROM (SELECT DISTINCT portfolio_id FROM positions) CROSS JOIN times LEFT JOIN valued USING (portfolio_id, "at")
+"""
+
 REFERENCE_SQL = {
     "weekly_bars": WEEKLY_BARS_SQL,
     "complete_bars": COMPLETE_BARS_SQL,
@@ -383,4 +417,6 @@ REFERENCE_SQL = {
     "position_checks": POSITION_CHECKS_SQL,
     "undeliverable_reports": UNDELIVERABLE_REPORTS_SQL,
     "benchmark_beaters": BENCHMARK_BEATERS_SQL,
+    "ticker_suggestions": TICKER_SUGGESTIONS_SQL,
+    "portfolio_value_at": PORTFOLIO_VALUE_AT_SQL,
 }

@@ -8,6 +8,8 @@ returns a lazy DataFrame; the write jobs live in ``folioweek.plans.jobs``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from folioweek.operators import portfolio as P
 from folioweek.operators import render as R
 from folioweek.operators import repair
 from folioweek.operators import reports as RP
+from folioweek.operators import spelling, valuation
 from folioweek.plans.outbox import addressed
 from folioweek.plans.outbox import build_outbox as _build_outbox
 from folioweek.plans.report import WeeklyReport
@@ -77,11 +80,11 @@ def adjust_prices(spark: SparkSession, folder: str) -> DataFrame:
 def unpivot_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Round trip through the wide week-by-symbol layout the quote provider returns.
 
-    The wide layout needs its column set when the plan is built, so the
+    The bars are written once. The wide layout needs its column set when the plan is built, so the
     distinct symbols (one row per listed symbol, a catalogue not growing with
-    the quote volume) are read first.
+    the quote volume) are read from that table first.
     """
-    bars = _bars(spark, folder)
+    bars = materialize(_bars(spark, folder), "bars")
     symbols = sorted(r[0] for r in bars.select("symbol").distinct().collect())
     wide = B.to_wide(bars, symbols)
     return B.unpivot_quotes(wide)
@@ -397,7 +400,7 @@ def ingest_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
     base = new_work_path(spark, "quotes")
     jobs.ingest_quotes(spark, T.table_path(folder, "quotes"), f"{base}/clean", f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/clean").select(*[f.name for f in schemas.QUOTES.fields])
+    return spark.read.schema(schemas.QUOTES).parquet(f"{base}/clean").select(*[f.name for f in schemas.QUOTES.fields])
 
 
 def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -450,6 +453,18 @@ def repair_positions(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(repair.repair_positions(_positions(spark, folder), _quotes(spark, folder)), "repaired-positions")
 
 
+def ticker_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the quoted tickers that held tickers without quotes were probably meant to be."""
+    return materialize(spelling.ticker_suggestions(_positions(spark, folder), _quotes(spark, folder)), "ticker-suggestions")
+
+
+def portfolio_value_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes each portfolio's value at 18:00 on every weekday of the range."""
+    days = (DEFAULT_START + dt.timedelta(days=k) for k in range((DEFAULT_END - DEFAULT_START).days + 1))
+    times = [dt.datetime.combine(d, dt.time(18)) for d in days if d.weekday() < 5]
+    return materialize(valuation.portfolio_value_at(_positions(spark, folder), _quotes(spark, folder), times), "valuations")
+
+
 def report_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the list of messages that quotes received after the cutoff have made wrong."""
     from folioweek.plans import corrections

@@ -84,16 +84,16 @@ def table_path(folder: str, name: str) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything is stored at ``path``.
+    """Whether rows may be stored at ``path``.
 
-    Only a missing path means no table. Any other failure, such as a damaged
+    Only a missing path or a folder without data files (as an empty partitioned table is) means no table. Any other failure, such as a damaged
     file or a lost connection, is raised: taken for a missing table, it would
     make an upsert drop the rows it could not read.
     """
     try:
         spark.read.parquet(path)
     except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return False
         raise
     return True

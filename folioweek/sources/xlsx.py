@@ -54,8 +54,8 @@ def _column_index(ref: str | None) -> int | None:
 
 
 def _text_of(el) -> str:
-    """Concatenated text of all <t> runs below a shared-string or inline-string element."""
-    return "".join(t.text or "" for t in el.iter(f"{_MAIN}t"))
+    """Text of a shared-string or inline-string element and its formatted runs, without phonetic guides."""
+    return "".join(t.text or "" for part in (el, *el.findall(f"{_MAIN}r")) for t in part.findall(f"{_MAIN}t"))
 
 
 def _read(z: zipfile.ZipFile, name: str) -> bytes:

@@ -185,7 +185,7 @@ def start_quote_stream(
 
 
 def read_clean_quotes(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+    return spark.read.schema(schemas.QUOTES).parquet(path).select(*CLEAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

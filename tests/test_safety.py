@@ -90,3 +90,26 @@ def test_new_report_tables_agree_with_the_others(spark):
     assert some.count() == both.count() > 0
     uncovered = FQ.symbol_coverage(spark, folder).where("status <> 'complete'").agg(F.sum("lots")).first()[0]
     assert uncovered == FQ.unpriced_lots(spark, folder).count()
+
+
+def test_stream_goes_on_after_a_batch_without_trade_times(spark, tmp_path):
+    from folioweek.streaming import quotes as SQ
+
+    landing, tables = tmp_path / "landing", SQ.QuoteTables(str(tmp_path / "clean"), str(tmp_path / "quarantine"), str(tmp_path / "bars"))
+    quotes = spark.createDataFrame(week_quotes("AAAA3.SA", 10, 11, monday="2025-03-03"), QUOTE_COLS)
+
+    def run():
+        query = SQ.start_quote_stream(SQ.quote_stream(spark, str(landing)), tables, str(tmp_path / "checkpoint"))
+        query.processAllAvailable()
+        query.stop()
+        return SQ.read_clean_quotes(spark, tables.clean).count()
+
+    quotes.withColumn("ts", F.lit(None).cast("timestamp_ntz")).coalesce(1).write.mode("append").parquet(str(landing))
+    assert run() == 0
+    quotes.coalesce(1).write.mode("append").parquet(str(landing))
+    assert run() == 2
+
+
+def test_empty_quotes_are_ingested_as_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], QUOTE_COLS).write.parquet(str(tmp_path / "quotes.parquet"))
+    assert FQ.ingest_quotes(spark, str(tmp_path)).collect() == []

@@ -158,3 +158,14 @@ def test_plain_number(text, ok):
 def test_decode_helper_directly():
     sheets, rows = decode(make_xlsx(DIRTY))
     assert sheets[2] == "Opções & Termo <vencidos>" and len(rows) == 6
+
+
+def test_phonetic_guides_are_no_text():
+    from xml.etree import ElementTree
+
+    from folioweek.sources.xlsx import _MAIN, _text_of
+
+    ns = _MAIN.strip("{}")
+    text = f'<si xmlns="{ns}"><r><t>AB</t></r><r><t>C</t></r><rPh sb="0" eb="1"><t>xyz</t></rPh></si>'
+    assert _text_of(ElementTree.fromstring(text)) == "ABC"
+    assert _text_of(ElementTree.fromstring(f'<is xmlns="{ns}"><t>DEF</t></is>')) == "DEF"
