@@ -368,7 +368,21 @@ def test_every_licence_rule_finds_its_notice(spark):
     got = {r.doc_id: r for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     for k, (name, ids) in enumerate(licences.RULES):
         for row in (got[k], got[100 + k]):
-            assert name in row.licences and row.sentence_ids == list(ids)
+            assert row.licences == [name] and row.sentence_ids == list(ids)
+
+
+def test_real_notices_state_one_licence(spark):
+    bsd = [licences.SENTENCES[i] for i in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-name")]
+    rows = [
+        (1, "Copyright (c) 2020, Example Inc. All rights reserved.\n" + "\n * ".join(bsd).format("Example Inc."), ["BSD-3-Clause"]),
+        (2, "This project is licensed under the MIT License. See LICENSE.", ["MIT"]),
+        (3, "// SPDX-License-Identifier: MIT\nint main;", ["MIT"]),
+        (4, "# SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0"]),
+        (5, licences.SENTENCES["lgpl2-grant"].format("library"), ["LGPL-2.1"]),
+        (6, "All rights reserved.", ["all rights reserved"]),
+    ]
+    docs = spark.createDataFrame([(a, b) for a, b, _ in rows], "doc_id long, text string")
+    assert {r.doc_id: r.licences for r in licences.find_licences(docs).collect()} == {a: c for a, _, c in rows}
 
 
 def slow_simhash(text, k):
