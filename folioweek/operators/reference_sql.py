@@ -378,6 +378,54 @@ SELECT portfolio_id, "at", coalesce(priced_lots, 0) AS priced_lots, market_value
 FROM (SELECT DISTINCT portfolio_id FROM positions) CROSS JOIN times LEFT JOIN valued USING (portfolio_id, "at")
 """
 
+# Quotes that close over 15% away from the median of their symbol's closes of the 96 hours before.
+PRICE_OUTLIERS_SQL = """
+WITH clean AS (
+  SELECT symbol, ts, seq, max(close) AS close
+  FROM quotes WHERE ts IS NOT NULL AND close IS NOT NULL AND NOT isnan(close) GROUP BY symbol, ts, seq
+),
+judged AS (
+  SELECT *, median(close) OVER recent AS median, count(*) OVER recent AS n FROM clean
+  WINDOW recent AS (PARTITION BY symbol ORDER BY ts RANGE BETWEEN INTERVAL 96 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+)
+SELECT symbol, ts, seq, close, median, (close - median) / median * 100 AS deviation_pct
+FROM judged WHERE n >= 5 AND median > 0 AND abs(close - median) / median * 100 > 15
+"""
+
+# Every trading hour of every symbol from its first quoted one, with unbroken runs of silent ones counted.
+QUOTE_OUTAGES_SQL = """
+WITH quoted AS (
+  SELECT DISTINCT symbol, date_trunc('hour', ts) AS hour FROM quotes
+  WHERE ts >= TIMESTAMP '2025-03-03 00:00:00' AND ts < TIMESTAMP '2025-05-31 00:00:00'
+    AND isodow(ts) <= 5 AND hour(ts) BETWEEN 10 AND 17
+),
+hours AS (
+  SELECT day + to_hours(h) AS hour, row_number() OVER (ORDER BY day, h) AS place
+  FROM (SELECT DISTINCT date_trunc('day', hour)::TIMESTAMP AS day FROM quoted) CROSS JOIN (SELECT unnest(range(10, 18)) AS h)
+),
+grid AS (
+  SELECT s.symbol, h.hour, h.place, q.hour IS NULL AS silent,
+         count(q.hour) OVER (PARTITION BY s.symbol ORDER BY h.place) AS run
+  FROM (SELECT symbol, min(hour) AS since FROM quoted GROUP BY symbol) s
+  JOIN hours h ON h.hour >= s.since LEFT JOIN quoted q ON q.symbol = s.symbol AND q.hour = h.hour
+),
+runs AS (
+  SELECT symbol, min(hour) AS silent_from, max(place) AS last_place, count(*) AS hours FROM grid WHERE silent GROUP BY symbol, run
+)
+SELECT symbol, silent_from, h.hour AS silent_until, hours FROM runs LEFT JOIN hours h ON h.place = last_place + 1
+"""
+
+# All pairs of tickers, the five best of each.
+SIMILAR_SYMBOLS_SQL = "WITH " + _PRICED + """,
+pairs AS (
+  SELECT a.ticker, b.ticker AS similar_ticker, corr(a.return_pct, b.return_pct) AS correlation, count(*) AS weeks
+  FROM priced a JOIN priced b ON a.week_start = b.week_start AND a.ticker <> b.ticker
+  GROUP BY a.ticker, b.ticker
+  HAVING count(*) >= 10 AND min(a.return_pct) < max(a.return_pct) AND min(b.return_pct) < max(b.return_pct)
+)
+SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, similar_ticker) <= 5
+"""
+
 REFERENCE_SQL = {
     "weekly_bars": WEEKLY_BARS_SQL,
     "complete_bars": COMPLETE_BARS_SQL,
@@ -419,4 +467,7 @@ REFERENCE_SQL = {
     "benchmark_beaters": BENCHMARK_BEATERS_SQL,
     "ticker_suggestions": TICKER_SUGGESTIONS_SQL,
     "portfolio_value_at": PORTFOLIO_VALUE_AT_SQL,
+    "price_outliers": PRICE_OUTLIERS_SQL,
+    "quote_outages": QUOTE_OUTAGES_SQL,
+    "similar_symbols": SIMILAR_SYMBOLS_SQL,
 }

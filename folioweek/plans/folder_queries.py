@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from folioweek.config import DEFAULT_BENCHMARKS, DEFAULT_END, DEFAULT_SENDER, DEFAULT_START, materialize
 from folioweek.operators import bars as B
 from folioweek.operators import checks as C
+from folioweek.operators import comovement, distribution, outages
 from folioweek.operators import holdings as H
 from folioweek.operators import performance as PF
 from folioweek.operators import portfolio as P
@@ -23,6 +24,7 @@ from folioweek.operators import render as R
 from folioweek.operators import repair
 from folioweek.operators import reports as RP
 from folioweek.operators import spelling, valuation
+from folioweek.operators.outliers import OUTLIERS
 from folioweek.plans.outbox import addressed
 from folioweek.plans.outbox import build_outbox as _build_outbox
 from folioweek.plans.report import WeeklyReport
@@ -465,6 +467,31 @@ def portfolio_value_at(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(valuation.portfolio_value_at(_positions(spark, folder), _quotes(spark, folder), times), "valuations")
 
 
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the quotes far from their recent median price to a table, and all others to another."""
+    from folioweek.config import new_work_path
+    from folioweek.plans import jobs
+
+    base = new_work_path(spark, "outliers")
+    jobs.set_aside_outliers(spark, _quotes(spark, folder), f"{base}/quotes", f"{base}/outliers")
+    return spark.read.schema(OUTLIERS).parquet(f"{base}/outliers")
+
+
+def quote_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return outages.quote_outages(_quotes(spark, folder), DEFAULT_START, DEFAULT_END)
+
+
+def return_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes a summary of each week's portfolio returns, and answers every span of weeks from these."""
+    summaries = materialize(distribution.weekly_summaries(portfolio_return(spark, folder)), "return-summaries")
+    return distribution.return_distribution(summaries)
+
+
+def similar_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    returns = materialize(symbol_returns(spark, folder).select("ticker", "week_start", "return_pct"), "symbol-returns")
+    return comovement.similar_symbols(returns)
+
+
 def report_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the list of messages that quotes received after the cutoff have made wrong."""
     from folioweek.plans import corrections

@@ -28,6 +28,7 @@ from folioweek.config import (
 )
 from folioweek.functions import report_window, week_start_of
 from folioweek.operators import bars as B
+from folioweek.operators.outliers import price_outliers
 from folioweek.plans.outbox import addressed, build_outbox, write_outbox, write_weeks
 from folioweek.plans.report import WeeklyReport
 from folioweek.sources import quotes as Q
@@ -285,6 +286,20 @@ def ingest_quotes(spark: SparkSession, quotes_path: str, clean_path: str, quaran
     )
 
 
+@removes_staged_tables
+def set_aside_outliers(
+    spark: SparkSession, quotes: DataFrame, quotes_path: str, outliers_path: str, hours: int = 96, limit_pct: float = 15.0, min_quotes: int = 5
+) -> None:
+    """Write the quotes far from their symbol's recent median to one table and all other cleaned quotes to another.
+
+    Both tables are replaced by a rerun.
+    """
+    clean = materialize(Q.clean_quotes(quotes), "clean-quotes")
+    price_outliers(clean, hours, limit_pct, min_quotes).write.mode("overwrite").parquet(outliers_path)
+    outliers = spark.read.parquet(outliers_path).select(*Q.QUOTE_KEY)
+    clean.join(outliers, list(Q.QUOTE_KEY), "left_anti").write.mode("overwrite").parquet(quotes_path)
+
+
 @removes_staged_tables
 def ingest_workbooks(spark: SparkSession, listing: DataFrame, positions_path: str, quarantine_path: str) -> None:
     """Decode all workbooks of a binary-file listing into a positions table.
