@@ -5,8 +5,11 @@ consecutive documents, in ascending key order, a few megabytes to a row.
 ``index`` maps each document key to its place there with a minimal perfect hash:
 keys are dealt to buckets, and each bucket keeps one seed for every few keys,
 chosen so that its keys fall on distinct slots without gaps. A slot stores a
-fingerprint of its key, so a key that isn't in the archive is recognised. A
-lookup reads one bucket and one slot, whatever the archive's size.
+fingerprint of its key, so a key that isn't in the archive is recognised.
+
+A slice of keys has its shards in one file, and a bucket's number gives the file
+that it is in. Each shard and each bucket is a row group. Fetching a document thus reads one
+bucket and the shards that it lies in, whatever the archive's size.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from folioweek.llm.ordering import NO_KEY, partitions_of, with_slices
 # Bytes of ids in a shard, and keys in a bucket of the index, about.
 SHARD_BYTES = 4 << 20
 BUCKET_KEYS = 4096
+# Every row is a row group, so that it can be read without its neighbours.
+_SINGLE_ROWS = {"parquet.block.row.count.limit": 1}
 # Keys that share a seed, on average.
 KEYS_PER_SEED = 3
 
@@ -199,7 +204,7 @@ def write_archive(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) -
         sliced.repartitionById(n, "slice")
         .sortWithinPartitions("slice", "sort_key", "text")
         .mapInArrow(_encode_shards(tokenizer, end_id), SHARDS)
-        .write.option("compression", "zstd")
+        .write.options(compression="zstd", **_SINGLE_ROWS)
         .parquet(f"{path}/shards")
     )
     spark = docs.sparkSession
@@ -211,8 +216,10 @@ def write_archive(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) -
         places.withColumn("bucket", _bucket("key", buckets))
         .groupBy("bucket")
         .applyInArrow(_index_bucket, INDEX)
-        .withColumn("buckets", F.lit(buckets))
-        .write.parquet(f"{path}/index")
+        .select("*", F.lit(buckets).alias("buckets"), F.lit(n).alias("files"))
+        .repartitionById(n, F.pmod("bucket", F.lit(n)).cast("int"))
+        .write.options(**_SINGLE_ROWS)
+        .parquet(f"{path}/index")
     )
 
 
@@ -229,6 +236,20 @@ def _found(key: tuple, wanted: pa.Table, index: pa.Table) -> pa.Table:
     return pa.Table.from_batches([record_batch(PLACES, [keys[known], *(places[n] for n in _PLACE.names)])])
 
 
+def _index(spark: SparkSession, path: str, files: str = "") -> DataFrame:
+    schema = T.StructType([*INDEX.fields, T.StructField("buckets", T.IntegerType()), T.StructField("files", T.IntegerType())])
+    return spark.read.schema(schema).parquet(f"{path}/index{files}")
+
+
+def _in_partitions(numbers) -> str:
+    """Pattern of the files that the numbered partitions were written to."""
+    return "/part-{" + ",".join(f"{n:05d}" for n in sorted(set(numbers))) + "}-*"
+
+
+def _places_of(wanted: DataFrame, index: DataFrame) -> DataFrame:
+    return wanted.groupBy("bucket").cogroup(index.select(INDEX.names).groupBy("bucket")).applyInArrow(_found, PLACES)
+
+
 def lookup(spark: SparkSession, path: str, keys: DataFrame, key_col: str = "doc_id") -> DataFrame:
     """Place of each distinct key that the archive holds: shard (``slice``, ``part``), first token, tokens and ``parts``.
 
@@ -236,16 +257,10 @@ def lookup(spark: SparkSession, path: str, keys: DataFrame, key_col: str = "doc_
 
     A key that it doesn't hold has no row (but for one in four billion, which another's fingerprint fits).
     """
-    schema = T.StructType([*INDEX.fields, T.StructField("buckets", T.IntegerType())])
-    index = spark.read.schema(schema).parquet(f"{path}/index")
-    buckets = index.agg(F.max("buckets")).first()[0] or 1
+    index = _index(spark, path)
+    written = index.select("buckets").first()
     wanted = keys.select(F.coalesce(F.col(key_col).cast("long"), F.lit(NO_KEY)).alias("key")).distinct()
-    wanted = wanted.withColumn("bucket", _bucket("key", buckets))
-    return (
-        wanted.groupBy("bucket")
-        .cogroup(index.select(INDEX.names).groupBy("bucket"))
-        .applyInArrow(_found, PLACES)
-    )
+    return _places_of(wanted.withColumn("bucket", _bucket("key", written[0] if written else 1)), index)
 
 
 DOCUMENT_IDS = T.StructType(
@@ -312,3 +327,32 @@ def read_documents(
             *values,
         )
     )
+
+
+def fetch(spark: SparkSession, path: str, keys: list[int | None], key_col: str = "doc_id") -> DataFrame:
+    """The stored documents of a few keys: key, ``n_tokens`` and ``ids``, as :func:`read_documents` gives them.
+
+    Only the keys' buckets and shards are read. None stands for documents without a key. For large
+    parts of an archive, :func:`read_documents` does with one pass over it.
+    """
+    nothing = spark.createDataFrame([], T.StructType([T.StructField(key_col, T.LongType()), *DOCUMENT_IDS.fields[-2:]]))
+    written = _index(spark, path).select("bucket", "buckets", "files").first()
+    if not keys or not written:
+        return nothing
+    wanted = spark.createDataFrame([(NO_KEY if k is None else k,) for k in set(keys)], "key long").withColumn("bucket", _bucket("key", written.buckets))
+    buckets = [r.bucket for r in wanted.select("bucket").distinct().collect()]
+    # a bucket without keys has no row and maybe no file, but that of the row just read exists
+    index = _index(spark, path, _in_partitions(b % written.files for b in [written.bucket, *buckets])).where(F.col("bucket").isin(buckets))
+    found = _places_of(wanted, index).collect()  # one row per key
+    if not found:
+        return nothing
+    places = F.broadcast(spark.createDataFrame(found, PLACES).drop("n_tokens").toDF("key", "of", "first", "first_place", "parts"))
+    held = F.lit(False)
+    for r in found:
+        held |= (F.col("slice") == r.slice) & F.col("part").between(r.part, r.part + r.parts - 1)
+    shards = spark.read.schema(SHARDS).parquet(f"{path}/shards" + _in_partitions(r.slice for r in found)).where(held)
+    # in later shards, a key's documents come first
+    place = F.when(F.col("part") == F.col("first"), F.col("first_place")).otherwise(0)
+    same = (F.col("slice") == F.col("of")) & F.col("part").between(F.col("first"), F.col("first") + F.col("parts") - 1) & (F.col("place") == place)
+    documents = shards.mapInArrow(_documents, DOCUMENT_IDS).join(places, same)
+    return documents.select(F.nullif("key", F.lit(NO_KEY)).alias(key_col), "n_tokens", "ids")

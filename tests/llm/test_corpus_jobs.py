@@ -11,6 +11,7 @@ import zlib
 from math import floor
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -310,6 +311,29 @@ def test_archive_spreads_a_key_over_shards(spark, tmp_path, monkeypatch):
     assert sorted((r.start, r.doc_id, bytes(r.ids)) for r in token_archive.read_documents(spark, archive, docs).collect()) == expected
 
 
+def test_fetching_a_document_reads_its_bucket_and_shards_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_archive, "BUCKET_KEYS", 20)
+    monkeypatch.setattr(token_archive, "SHARD_BYTES", 100)
+    rows = [(k, f"text {k}") for k in range(400)] + [(i, f"copy {k} of many") for i in (7, None) for k in range(60)]
+    docs, archive = spark.createDataFrame(rows, "doc_id long, text string"), tmp_path / "a"
+    token_archive.write_archive(docs, str(archive), tokenizer_file("word_bpe_49k.json"))
+    stored = token_archive.read_documents(spark, str(archive), docs).collect()
+    for keys in ([7], [None, 399, 12345], [3, 3, 250], [], [12345]):
+        got = sorted((r.doc_id or -1, r.n_tokens, bytes(r.ids)) for r in token_archive.fetch(spark, str(archive), keys).collect())
+        assert got == sorted((r.doc_id or -1, r.n_tokens, bytes(r.ids)) for r in stored if r.doc_id in keys)
+    for table in ("index", "shards"):
+        files = [pq.ParquetFile(f).metadata for f in (archive / table).glob("*.parquet")]
+        assert all(f.num_row_groups == f.num_rows for f in files) and sum(f.num_rows for f in files) > 15
+    (place,) = token_archive.lookup(spark, str(archive), docs.where("doc_id = 250")).collect()
+    for other in (archive / "shards").glob("part-*.parquet"):
+        if not other.name.startswith(f"part-{place.slice:05d}-"):
+            other.write_bytes(b"unreadable")
+    assert token_archive.fetch(spark, str(archive), [250]).count() == 1
+    monkeypatch.undo()
+    token_archive.write_archive(docs.where("doc_id = 3"), str(tmp_path / "b"), tokenizer_file("word_bpe_49k.json"))
+    assert [[r.doc_id for r in token_archive.fetch(spark, str(tmp_path / "b"), [k]).collect()] for k in (3, 4)] == [[3], []]
+
+
 def test_cuts_keep_the_replacement_characters_of_the_source(spark):
     passage = "".join(random.Random(3).choices("abcdefghij ", k=150))
     rows = [(1, "é" + passage + "é"), (2, "a \ufffd b " + passage + "è c")]  # é and è share their first byte
