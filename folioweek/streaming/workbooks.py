@@ -19,16 +19,22 @@ from folioweek.sources import workbooks as W
 
 # Schema of Spark's binaryFile source.
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# Bytes of files that one micro-batch takes.
+BATCH_BYTES = 1 << 30
 
 
-def workbook_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 50) -> DataFrame:
-    """``.xlsx`` files under ``landing`` as a stream of binary-file rows."""
+def workbook_stream(spark: SparkSession, landing: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """``.xlsx`` files under ``landing`` as a stream of binary-file rows.
+
+    Workbooks are small and many. A micro-batch is therefore bounded by its bytes, not by its number of
+    files: each has fixed costs, which would outweigh the decoding.
+    """
     return (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE)
         .option("pathGlobFilter", "*.xlsx")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .option("maxFileAge", MAX_FILE_AGE)
         .load(landing)
         .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")

@@ -13,7 +13,7 @@ from folioweek.plans import folder_queries as FQ
 from folioweek.plans import jobs
 from folioweek.sources.tables import table_exists
 from folioweek.sources.xlsx import _cell_value
-from folioweek.streaming.workbooks import workbook_stream
+from folioweek.streaming.workbooks import start_workbook_stream, workbook_stream
 from tests.conftest import POS_COLS, QUOTE_COLS, data_dir, lot, week_quotes
 
 
@@ -47,6 +47,19 @@ def test_workbook_that_lands_late_is_read(spark, tmp_path):
     assert run() == 2
 
 
+def test_many_small_workbooks_are_taken_at_once(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for k in range(60):
+        (landing / f"{k}.xlsx").write_bytes(b"x")  # made up: unreadable, and so set aside
+    places = [str(tmp_path / n) for n in ("positions", "quarantine", "checkpoint")]
+    query = start_workbook_stream(workbook_stream(spark, str(landing)), *places)
+    query.processAllAvailable()
+    batches = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
+    query.stop()
+    assert len(batches) == 1 and spark.read.parquet(places[1]).count() == 60
+
+
 def test_run_on_another_day_than_saturday_is_refused():
     assert jobs.saturday_window("2025-03-08") == (dt.date(2025, 3, 3), dt.date(2025, 3, 7))
     with pytest.raises(ValueError):
