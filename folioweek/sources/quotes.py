@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioweek.config import DEFAULT_BENCHMARKS, as_date
@@ -77,14 +77,16 @@ def scan_benchmarks(quotes: DataFrame, start, end, symbols=DEFAULT_BENCHMARKS) -
 def quote_revisions(quotes: DataFrame) -> DataFrame:
     """Each (symbol, ts) carrying two or more distinct quotes, with first and final versions.
 
-    The clean quotes are hash-partitioned by (symbol, ts) once, which serves
-    both the de-duplication and the per-trade-time aggregate, so the quotes
-    are shuffled a single time.
+    The quotes are shuffled a single time, by (symbol, ts), and sorted there.
+    Trade times with one quote, which are nearly all, are dropped as the
+    sorted rows pass, so that only the revised ones are ever aggregated.
     """
+    same_time = Window.partitionBy("symbol", "ts").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     clean = (
         quotes.where(F.col("ts").isNotNull())
         .select("symbol", "ts", "seq", nan_to_null("close").alias("close"))
-        .repartition("symbol", "ts")
+        .withColumns({"lowest": F.first("seq").over(same_time), "highest": F.last("seq").over(same_time)})
+        .where(~F.col("lowest").eqNullSafe(F.col("highest")))
         .groupBy("symbol", "ts", "seq")
         .agg(F.max("close").alias("close"))
     )

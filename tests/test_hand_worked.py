@@ -7,6 +7,7 @@ from folioweek.operators import bars as B
 from folioweek.plans import jobs
 from folioweek.plans.outbox import read_weeks
 from folioweek.plans.report import WeeklyReport
+from folioweek.sources.quotes import quote_revisions
 from tests.conftest import POS_COLS, QUOTE_COLS, lot, trade, week_quotes
 from tests.test_jobs import W1, W2, fresh, write_inputs
 from tests.test_workbooks import listing, make_xlsx
@@ -47,6 +48,14 @@ def test_wide_layout_gives_back_the_weeks_that_a_symbol_has(spark):
     ]
 
 
+def test_revisions_count_each_number_once(spark):
+    rows = [
+        trade("AAAA3.SA", "2024-01-08 10:00:00", seq, 1, close) for seq, close in ((3, 13), (1, 11), (3, 13), (2, float("nan")))
+    ] + [trade("BBBB3.SA", "2024-01-08 10:00:00", 4, 1, 2)] * 2
+    found = quote_revisions(spark.createDataFrame(rows, QUOTE_COLS)).collect()
+    assert [tuple(r)[2:] for r in found] == [(3, 1, 3, 11.0, 13.0)]
+
+
 def test_quote_ingest_keeps_one_row_per_quote_and_sets_undated_ones_aside(spark):
     base = fresh(spark, "quotes")
     first = trade("AAAA3.SA", "2024-01-08 10:00:00", 1, 10, 10)
