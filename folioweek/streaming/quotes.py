@@ -36,13 +36,21 @@ from folioweek.sources import quotes as Q
 from folioweek.sources.tables import table_exists
 
 CLEAN_COLUMNS = [f.name for f in schemas.QUOTES.fields]
+# What two copies of a quote may add to each other.
+_VALUES = (*schemas.QUOTE_VALUES, "received_at")
+# Bytes of files that one micro-batch takes.
+BATCH_BYTES = 2 << 30
 
 
-def quote_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Quote message files under ``landing`` as a stream, oldest file first."""
+def quote_stream(spark: SparkSession, landing: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """Quote message files under ``landing`` as a stream, oldest file first.
+
+    Late quotes make nearly every micro-batch look up weeks of stored quotes. A batch is therefore bounded
+    by its bytes, not by its number of files, so that a backlog is worked off in few of them.
+    """
     return (
         spark.readStream.schema(schemas.QUOTES)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing)
     )
@@ -72,16 +80,12 @@ class QuoteStreamMaintainer:
     @removes_staged_tables
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            self._quarantine(batch, batch_id)
-            self._append_new_quotes(spark, batch)
-            if self.t.bars:
-                weeks = self._upsert_bars(spark, batch)
-                if self.t.returns and weeks:
-                    self._refresh_returns(spark, weeks)
-        finally:
-            batch.unpersist()
+        self._quarantine(batch, batch_id)
+        self._append_new_quotes(spark, batch)
+        if self.t.bars:
+            weeks = self._upsert_bars(spark, batch)
+            if self.t.returns and weeks:
+                self._refresh_returns(spark, weeks)
 
     def _quarantine(self, batch: DataFrame, batch_id: int) -> None:
         Q.quote_quarantine(batch).write.mode("overwrite").parquet(f"{self.t.quarantine}/batch_id={batch_id}")
@@ -89,9 +93,9 @@ class QuoteStreamMaintainer:
     def _append_new_quotes(self, spark: SparkSession, batch: DataFrame) -> None:
         """Upsert the batch's quotes into the clean table.
 
-        Keys not seen before are appended. A key already stored is merged
-        with the batch's copies (non-NULL values win, earliest arrival kept);
-        only when that changes the stored row are the trade-date partitions
+        One join finds the stored copy of each quote. Keys not seen before are
+        appended. A key already stored is merged with the batch's copies
+        (non-NULL values win, earliest arrival kept); only when that changes the stored row are the trade-date partitions
         holding such keys rewritten. Replaying a batch appends and rewrites
         nothing.
         """
@@ -100,18 +104,19 @@ class QuoteStreamMaintainer:
         if not table_exists(spark, self.t.clean):
             fresh.select(*cols).write.mode("append").partitionBy("trade_date").parquet(self.t.clean)
             return
-        fresh = materialize(fresh.select(*cols), "stream-batch-quotes")
-        dates = [r[0] for r in fresh.select("trade_date").distinct().collect()]
-        stored = spark.read.parquet(self.t.clean).where(F.col("trade_date").isin(dates)).select(*cols)
         key = list(Q.QUOTE_KEY)
-        fresh.join(stored.select(*key), key, "left_anti").write.mode("append").partitionBy("trade_date").parquet(
-            self.t.clean
-        )
-        hits = stored.join(fresh.select(*key), key, "left_semi")
-        merged = Q.clean_quotes(hits.unionByName(fresh.join(hits.select(*key), key, "left_semi"))).withColumn(
-            "trade_date", F.to_date("ts")
-        )
-        changed = materialize(merged.select(*cols).exceptAll(hits), "stream-changed-quotes")
+        dates = [r[0] for r in batch.where(F.col("ts").isNotNull()).select(F.to_date("ts")).distinct().collect()]
+        held = F.struct(*_VALUES).alias("held")
+        stored = spark.read.parquet(self.t.clean).where(F.col("trade_date").isin(dates)).select(*key, held)
+        merged = [F.greatest(c, f"held.{c}").alias(c) for c in schemas.QUOTE_VALUES]
+        merged.append(F.least("received_at", "held.received_at").alias("received_at"))
+        found = fresh.join(stored, key, "left").select(*key, "trade_date", "held", F.struct(*merged).alias("merged"))
+        found = found.where(~F.col("merged").eqNullSafe(F.col("held")))
+        found = found.select(*key, "merged.*", "trade_date", F.col("held").isNotNull().alias("known"))
+        found = materialize(found, "stream-batch-quotes")
+        found.where(~F.col("known")).select(*cols).write.mode("append").partitionBy("trade_date").parquet(self.t.clean)
+        # A table of its own shows how few rows these are, so that joins can send them to the stored ones.
+        changed = materialize(found.where("known").select(*cols), "stream-changed-quotes")
         changed_dates = [r[0] for r in changed.select("trade_date").distinct().collect()]
         if not changed_dates:
             return
@@ -125,40 +130,28 @@ class QuoteStreamMaintainer:
         write_weeks(spark, materialize(rewritten, "stream-rewrite"), self.t.clean, changed_dates, changed_dates, "trade_date")
 
     def _upsert_bars(self, spark: SparkSession, batch: DataFrame) -> list:
-        keys = (
-            B.weekday_quotes(batch, self.t.start, self.t.end)
-            .select("symbol", "week_start")
-            .distinct()
-            .persist()
-        )
-        try:
-            weeks = sorted(r[0] for r in keys.select("week_start").distinct().collect())
-            if not weeks:
-                return []
-            days = F.col("trade_date").between(F.lit(weeks[0]), F.date_add(F.lit(weeks[-1]), 6))
-            clean = spark.read.parquet(self.t.clean).where(days).select(*CLEAN_COLUMNS)
-            touched = (
-                B.weekday_quotes(clean, self.t.start, self.t.end)
+        keys = B.weekday_quotes(batch, self.t.start, self.t.end).select("symbol", "week_start").distinct()
+        keys = materialize(keys, "stream-bar-keys")
+        weeks = sorted(r[0] for r in keys.select("week_start").distinct().collect())
+        if not weeks:
+            return []
+        days = F.col("trade_date").between(F.lit(weeks[0]), F.date_add(F.lit(weeks[-1]), 6))
+        clean = spark.read.parquet(self.t.clean).where(days).select(*CLEAN_COLUMNS)
+        # Bars are few and quotes many: the symbols to renew are picked after the bars are built.
+        fresh = B.weekly_bars(clean, self.t.start, self.t.end, deduplicated=True).join(keys, ["symbol", "week_start"], "left_semi")
+        cols = [f.name for f in schemas.WEEKLY_BARS.fields]
+        merged = fresh.select(*cols)
+        if table_exists(spark, self.t.bars):
+            kept = (
+                spark.read.schema(schemas.WEEKLY_BARS)
+                .parquet(self.t.bars)
                 .where(F.col("week_start").isin(weeks))
-                .join(keys, ["symbol", "week_start"], "left_semi")
-                .drop("week_start")
+                .join(keys, ["symbol", "week_start"], "left_anti")
             )
-            fresh = B.weekly_bars(touched, self.t.start, self.t.end, deduplicated=True)
-            cols = [f.name for f in schemas.WEEKLY_BARS.fields]
-            merged = fresh.select(*cols)
-            if table_exists(spark, self.t.bars):
-                kept = (
-                    spark.read.schema(schemas.WEEKLY_BARS)
-                    .parquet(self.t.bars)
-                    .where(F.col("week_start").isin(weeks))
-                    .join(keys, ["symbol", "week_start"], "left_anti")
-                )
-                merged = kept.select(*cols).unionByName(merged)
-            merged = materialize(merged, "stream-bars")
-            write_weeks(spark, merged, self.t.bars, weeks, weeks)
-            return weeks
-        finally:
-            keys.unpersist()
+            merged = kept.select(*cols).unionByName(merged)
+        merged = materialize(merged, "stream-bars")
+        write_weeks(spark, merged, self.t.bars, weeks, weeks)
+        return weeks
 
     def _refresh_returns(self, spark: SparkSession, weeks: list) -> None:
         bars = spark.read.schema(schemas.WEEKLY_BARS).parquet(self.t.bars).where(F.col("week_start").isin(weeks))

@@ -123,6 +123,29 @@ def test_stream_goes_on_after_a_batch_without_trade_times(spark, tmp_path):
     assert run() == 2
 
 
+def test_backlog_of_quotes_is_taken_at_once_and_merged_with_stored_copies(spark, tmp_path):
+    from folioweek.streaming import quotes as SQ
+
+    landing, tables = str(tmp_path / "landing"), SQ.QuoteTables(str(tmp_path / "clean"), str(tmp_path / "quarantine"), str(tmp_path / "bars"))
+    days = [week_quotes("AAAA3.SA", 10 + k, 11 + k, monday="2025-03-03", seq0=10 * k) for k in range(4)]
+    gap = [(*days[0][0][:3], None, *days[0][0][4:])]  # the first copy of a quote lacks its open
+
+    def run(*files):
+        for rows in files:
+            spark.createDataFrame(rows, QUOTE_COLS).coalesce(1).write.mode("append").parquet(landing)
+        query = SQ.start_quote_stream(SQ.quote_stream(spark, landing), tables, str(tmp_path / "checkpoint"))
+        query.processAllAvailable()
+        batches = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
+        query.stop()
+        return len(batches)
+
+    assert run(gap, days[1]) == 1 and spark.read.parquet(tables.bars).first().open is None
+    assert run(*days) == 1
+    clean = SQ.read_clean_quotes(spark, tables.clean)
+    assert sorted(map(tuple, clean.collect())) == sorted(r for day in days for r in day)
+    assert [(r.open, r.close) for r in spark.read.parquet(tables.bars).collect()] == [(10.0, 14.0)]
+
+
 def test_empty_quotes_are_ingested_as_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], QUOTE_COLS).write.parquet(str(tmp_path / "quotes.parquet"))
     assert FQ.ingest_quotes(spark, str(tmp_path)).collect() == []
