@@ -3,8 +3,8 @@
 Order is an explicit ``rank`` column, never row position. The holdings
 order is return descending, then ticker, then asset type ascending (binary
 string order), which is total on distinct holdings. Rows are de-duplicated
-(partial aggregation map-side) before ranking, so a ranking window only
-ever holds a portfolio-week's distinct holdings.
+before ranking, so a ranking window only ever holds a portfolio-week's
+distinct holdings.
 """
 
 from __future__ import annotations
@@ -49,12 +49,18 @@ def weighted_return() -> Column:
 
 
 def _collapse(df: DataFrame, values, by: str) -> DataFrame:
-    """Distinct holdings; ``by='values'`` collapses equal values to the smallest ticker."""
-    if by == "ticker":
-        return df.select(*K, "ticker", *values).distinct()
-    if by == "values":
-        return df.groupBy(*K, *values).agg(F.min("ticker").alias("ticker"))
-    raise ValueError(f"by must be 'ticker' or 'values', not {by!r}")
+    """Distinct holdings; ``by='values'`` collapses equal values to the smallest ticker.
+
+    Rows are shuffled once, by portfolio-week, which also serves the ranking.
+    Copies are dropped from sorted rows: before the shuffle few rows of a task are
+    alike, and an aggregate would keep nearly all of them in memory.
+    """
+    if by not in ("ticker", "values"):
+        raise ValueError(f"by must be 'ticker' or 'values', not {by!r}")
+    alike = Window.partitionBy(*K, *values, *(["ticker"] if by == "ticker" else []))
+    rows = df.select(*K, "ticker", *values).repartition(*K)
+    copy = F.row_number().over(alike.orderBy(F.col("ticker").asc_nulls_last()))
+    return rows.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
 
 
 def _ranked(df: DataFrame, order, keys=K) -> DataFrame:

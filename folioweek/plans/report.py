@@ -83,6 +83,13 @@ class WeeklyReport:
             return H.all_or_nothing(self.symbol_holdings, self.complete_weeks)
         return self.symbol_holdings
 
+    @cached_property
+    def distinct_holdings(self) -> DataFrame:
+        """Holdings for the tables that list each one once: repeated lots are combined before they are spread over the weeks."""
+        lots = self.positions.select("portfolio_id", "asset_type", "ticker").distinct()
+        holdings = H.holding_returns(lots, self.priced)
+        return H.all_or_nothing(holdings, self.complete_weeks) if self.complete == "portfolio" else holdings
+
     @cached_property
     def keys(self) -> DataFrame:
         return self.holdings.select("portfolio_id", "week_start").distinct()
@@ -97,15 +104,15 @@ class WeeklyReport:
 
     @cached_property
     def dividends(self) -> DataFrame:
-        return RP.dividend_report(self.holdings)
+        return RP.dividend_report(self.distinct_holdings)
 
     @cached_property
     def movers(self) -> DataFrame:
-        return RP.movers_report(self.holdings)
+        return RP.movers_report(self.distinct_holdings)
 
     @cached_property
     def holdings_table(self) -> DataFrame:
-        return RP.holdings_report(self.holdings)
+        return RP.holdings_report(self.distinct_holdings)
 
     @cached_property
     def contents(self) -> DataFrame:
